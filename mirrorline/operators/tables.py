@@ -34,7 +34,7 @@ def namespace_location(spark: SparkSession, namespace: str) -> str:
 
 def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
     """Whether ``namespace.name`` exists (checked on the qualified name, never the current database)."""
-    return spark.catalog.tableExists(name, namespace)
+    return spark.catalog.tableExists(ident(namespace, name))
 
 
 def current_version_path(spark: SparkSession, namespace: str, name: str) -> str | None:
@@ -57,6 +57,24 @@ def replace_table(df: DataFrame, namespace: str, name: str) -> str:
     return path
 
 
+def stage(df: DataFrame, namespace: str, label: str) -> DataFrame:
+    """Write ``df`` once to a staging folder of the namespace and return a DataFrame over the files.
+
+    Later steps that must agree on the same rows (a key check and the merge that
+    follows it) read the staged copy instead of re-reading a changing source.
+    """
+    spark = df.sparkSession
+    path = f"{namespace_location(spark, namespace)}/_staging/{_folder(label)}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
+    """Create ``namespace`` if it does not exist yet."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(namespace)}{where}")
+
+
 def append_rows(df: DataFrame, namespace: str, name: str) -> None:
     """Add rows to an existing table by column position, keeping repeats.
 

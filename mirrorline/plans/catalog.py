@@ -146,6 +146,30 @@ def source_type_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.type_mapping(read_table(spark, data_dir, "source_columns"))
 
 
+SOURCE_TYPE_MAPPING_SQL = """
+SELECT table_oid, column_name, data_type,
+  CASE data_type
+    WHEN 'smallint' THEN 'smallint'
+    WHEN 'integer' THEN 'int'
+    WHEN 'bigint' THEN 'bigint'
+    WHEN 'real' THEN 'float'
+    WHEN 'double precision' THEN 'double'
+    WHEN 'numeric' THEN 'decimal(38,18)'
+    WHEN 'boolean' THEN 'boolean'
+    WHEN 'date' THEN 'date'
+    WHEN 'text' THEN 'string'
+    WHEN 'character varying' THEN 'string'
+    WHEN 'timestamp without time zone' THEN 'timestamp'
+    WHEN 'timestamp with time zone' THEN 'timestamp'
+    WHEN 'jsonb' THEN 'string'
+    WHEN 'uuid' THEN 'string'
+    WHEN 'bytea' THEN 'binary'
+  END AS spark_type
+FROM source_columns c
+WHERE captured_at = (SELECT max(captured_at) FROM source_columns m WHERE m.table_oid = c.table_oid)
+"""
+
+
 def derive_labelled_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """``table_type:table_name`` labels: an expression of columns and literals under an alias."""
     t = read_table(spark, data_dir, "source_tables")

@@ -259,10 +259,12 @@ def stratified_specimen_sample(spark: SparkSession, data_dir: str, fraction: flo
     s = _specimen(spark, data_dir)
     u = (F.xxhash64(F.col("id"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53)))
     ranked = s.withColumn("_u", u)
-    cut = ranked.groupBy("site_id").agg(F.percentile_approx("_u", fraction, 10_000).alias("_cut"))
+    cut = ranked.groupBy(F.col("site_id").alias("_site")).agg(
+        F.percentile_approx("_u", fraction, 10_000).alias("_cut")
+    )
     cut = lookup.bounded_broadcast(cut)
-    kept = ranked.join(cut, ranked["site_id"].eqNullSafe(cut["site_id"]), "inner").where(F.col("_u") <= F.col("_cut"))
-    return kept.select(*[ranked[c] for c in s.columns])
+    kept = ranked.join(cut, F.col("site_id").eqNullSafe(F.col("_site")), "inner").where(F.col("_u") <= F.col("_cut"))
+    return kept.select(*s.columns)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,6 +274,25 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(_specimen(spark, data_dir))
 
 
+COLUMN_PROFILE_SQL = """
+SELECT 'id' AS column_name, count(id) AS non_null, count(*) - count(id) AS nulls, count(DISTINCT id) AS distinct_values FROM specimen
+UNION ALL SELECT 'accession' AS column_name, count(accession) AS non_null, count(*) - count(accession) AS nulls, count(DISTINCT accession) AS distinct_values FROM specimen
+UNION ALL SELECT 'site_id' AS column_name, count(site_id) AS non_null, count(*) - count(site_id) AS nulls, count(DISTINCT site_id) AS distinct_values FROM specimen
+UNION ALL SELECT 'site_code' AS column_name, count(site_code) AS non_null, count(*) - count(site_code) AS nulls, count(DISTINCT site_code) AS distinct_values FROM specimen
+UNION ALL SELECT 'parent_id' AS column_name, count(parent_id) AS non_null, count(*) - count(parent_id) AS nulls, count(DISTINCT parent_id) AS distinct_values FROM specimen
+UNION ALL SELECT 'patient_ref' AS column_name, count(patient_ref) AS non_null, count(*) - count(patient_ref) AS nulls, count(DISTINCT patient_ref) AS distinct_values FROM specimen
+UNION ALL SELECT 'assay_code' AS column_name, count(assay_code) AS non_null, count(*) - count(assay_code) AS nulls, count(DISTINCT assay_code) AS distinct_values FROM specimen
+UNION ALL SELECT 'status' AS column_name, count(status) AS non_null, count(*) - count(status) AS nulls, count(DISTINCT status) AS distinct_values FROM specimen
+UNION ALL SELECT 'collected_at' AS column_name, count(collected_at) AS non_null, count(*) - count(collected_at) AS nulls, count(DISTINCT collected_at) AS distinct_values FROM specimen
+UNION ALL SELECT 'received_at' AS column_name, count(received_at) AS non_null, count(*) - count(received_at) AS nulls, count(DISTINCT received_at) AS distinct_values FROM specimen
+UNION ALL SELECT 'volume_ml' AS column_name, count(volume_ml) AS non_null, count(*) - count(volume_ml) AS nulls, count(DISTINCT volume_ml) AS distinct_values FROM specimen
+UNION ALL SELECT 'notes' AS column_name, count(notes) AS non_null, count(*) - count(notes) AS nulls, count(DISTINCT notes) AS distinct_values FROM specimen
+UNION ALL SELECT 'attrs' AS column_name, count(attrs) AS non_null, count(*) - count(attrs) AS nulls, count(DISTINCT attrs) AS distinct_values FROM specimen
+UNION ALL SELECT 'confirmed_positive' AS column_name, count(confirmed_positive) AS non_null, count(*) - count(confirmed_positive) AS nulls, count(DISTINCT confirmed_positive) AS distinct_values FROM specimen
+UNION ALL SELECT 'updated_at' AS column_name, count(updated_at) AS non_null, count(*) - count(updated_at) AS nulls, count(DISTINCT updated_at) AS distinct_values FROM specimen
+"""
+
+
 def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single columns of specimen, specimen_changes, assay_result and site that are never null nor repeated."""
     from mirrorline.operators.profile import unique_non_null_columns

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -13,13 +14,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists") -> None:
+def write_partitioned(
+    df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists", files_per_folder: int = 8
+) -> None:
     """Write ``df`` as Parquet with one folder per value of the ``by`` columns.
 
-    Rows are first clustered by the partition columns so each task writes few
-    folders instead of one file per (task, folder) pair.
+    Rows are clustered by the partition columns plus a hash salt of the whole
+    row, so each task writes few folders, and a folder holding a large share of
+    the rows is still written by up to ``files_per_folder`` tasks instead of one.
     """
-    df.repartition(*by).write.mode(mode).partitionBy(*by).parquet(path)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_folder))
+    clustered = df.repartition(*[F.col(c) for c in by], salt)
+    clustered.write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def read_partitioned(

@@ -2,7 +2,7 @@
 
 import pytest
 
-from mirrorline.plans import changes, instances, results, settings, specimen
+from mirrorline.plans import changes, family, instances, results, settings, specimen, tables
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -49,3 +49,19 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf_dir, job, sql):
     assert_matches_sql(job(spark, sf_dir), sql, sf_dir)
+
+TABLE_CASES = [
+    (tables.append_rows, tables.APPEND_ROWS_SQL),
+    (tables.delete_all_rows, tables.DELETE_ALL_ROWS_SQL),
+    (tables.replace_table, tables.REPLACE_TABLE_SQL),
+    (tables.reset_namespace, tables.RESET_NAMESPACE_SQL),
+    (tables.partitioned_folder_roundtrip, tables.PARTITIONED_FOLDER_ROUNDTRIP_SQL),
+    (tables.saved_table_roundtrip, tables.SAVED_TABLE_ROUNDTRIP_SQL),
+    (family.specimen_family_roots, family.SPECIMEN_FAMILY_ROOTS_SQL),
+    (family.specimen_family_sizes, family.SPECIMEN_FAMILY_SIZES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TABLE_CASES, ids=[c[0].__name__ for c in TABLE_CASES])
+def test_table_job_matches_sql(spark, sf_dir, job, sql):
+    assert_matches_sql(job(spark, sf_dir), sql, sf_dir)
