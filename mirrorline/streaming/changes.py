@@ -93,10 +93,11 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
         state = spark.read.format("statestore").option("operatorId", row["operatorId"]).load(checkpoint)
         key_fields = state.schema["key"].dataType.fieldNames()
         if "window" in key_fields:
+            count_field = state.schema["value"].dataType.fieldNames()[0]
             return state.select(
                 F.col("key.window.start").alias("window_start"),
                 F.col("key.op").alias("op"),
-                F.col("value.changes").cast("bigint").alias("changes"),
+                F.col(f"value.{count_field}").cast("bigint").alias("changes"),
             )
     raise ValueError(f"no windowed aggregation state under {checkpoint}")
 
@@ -120,7 +121,8 @@ class ReplicaApplier:
 
     State lives in ``namespace.<name>__state`` (image columns plus the applied
     version and a deletion flag); the replica ``namespace.<name>`` is a view of
-    the live rows.  Quarantined rows go to ``namespace.<name>__quarantine``.
+    the live rows.  Quarantined rows are written per batch under the namespace's
+    ``_quarantine`` folder.
     """
 
     def __init__(
