@@ -1,18 +1,21 @@
 """Column profiling: null and distinct counts, key candidates, value containment.
 
 Exact distinct counts over many columns are the expensive part, so jobs first
-take cheap mergeable sketches (HyperLogLog) in one pass and compute exact
-counts only for the columns where the sketch cannot decide.
+take mergeable HyperLogLog sketches (``hll_sketch_agg``, one compact binary
+buffer per column) in one pass and compute exact counts only for the columns
+where the sketch cannot decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-SKETCH_RSD = 0.01
+SKETCH_LG_K = 14  # 16,384 buckets: relative standard error about 0.8%
+SKETCH_RSE = 1.04 / (2 ** (SKETCH_LG_K / 2))
 EXACT_BELOW = 1_000
 
 
@@ -20,6 +23,28 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sketchable(c: Column, dtype: T.DataType) -> Column:
+    """The column in a type ``hll_sketch_agg`` accepts, keeping distinct values distinct."""
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return c
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.BooleanType)):
+        return c.cast("int")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp"))
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c)
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        # -0.0 equals 0.0 by value; every other value has a distinct text form.
+        return F.when(c == 0, F.lit(0.0)).otherwise(c).cast("string")
+    return F.to_json(F.struct(c))
+
+
+def sketch_distinct(df: DataFrame, name: str) -> Column:
+    """Estimated distinct non-null values of one column, as an aggregate expression."""
+    c = sketchable(F.col(_q(name)), df.schema[name].dataType)
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_K))
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
     """``(column_name, non_null, nulls, distinct_values)`` for every column, exact."""
     aggs = [F.count(F.lit(1)).alias("_n")]
@@ -38,14 +63,14 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return row.select(F.inline(F.array(*entries)))
 
 
-def approx_distinct(df: DataFrame, rsd: float = SKETCH_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_distinct(df: DataFrame, exact_below: int = EXACT_BELOW) -> DataFrame:
     """``(column_name, approx_distinct)``: HyperLogLog estimate per column.
 
     Columns whose estimate is below ``exact_below`` get an exact count instead,
     so small cardinalities are reported exactly.
     """
     cols = df.columns
-    sketch = df.agg(*[F.approx_count_distinct(F.col(_q(c)), rsd).alias(f"a{i}") for i, c in enumerate(cols)])
+    sketch = df.agg(*[sketch_distinct(df, c).alias(f"a{i}") for i, c in enumerate(cols)])
     estimates = sketch.collect()[0]
     small = [i for i in range(len(cols)) if estimates[f"a{i}"] < exact_below]
     exact = {}
@@ -56,7 +81,7 @@ def approx_distinct(df: DataFrame, rsd: float = SKETCH_RSD, exact_below: int = E
     return df.sparkSession.createDataFrame(values, "column_name string, approx_distinct bigint")
 
 
-def unique_non_null_columns(df: DataFrame, table_name: str, rsd: float = SKETCH_RSD) -> DataFrame:
+def unique_non_null_columns(df: DataFrame, table_name: str) -> DataFrame:
     """``(table_name, column_name)`` for columns never null and never repeated.
 
     Pass 1 counts non-null values and sketches distinct counts; only columns
@@ -66,10 +91,12 @@ def unique_non_null_columns(df: DataFrame, table_name: str, rsd: float = SKETCH_
     first = df.agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.count(F.col(_q(c))).alias(f"nn{i}") for i, c in enumerate(cols)],
-        *[F.approx_count_distinct(F.col(_q(c)), rsd).alias(f"a{i}") for i, c in enumerate(cols)],
+        *[sketch_distinct(df, c).alias(f"a{i}") for i, c in enumerate(cols)],
     ).collect()[0]
     n = first["_n"]
-    candidates = [i for i in range(len(cols)) if first[f"nn{i}"] == n and first[f"a{i}"] >= (1 - 6 * rsd) * n]
+    candidates = [
+        i for i in range(len(cols)) if first[f"nn{i}"] == n and first[f"a{i}"] >= (1 - 8 * SKETCH_RSE) * n
+    ]
     keep = []
     if candidates and n > 0:
         exact = df.agg(*[F.count_distinct(F.col(_q(cols[i]))).alias(f"e{i}") for i in candidates]).collect()[0]

@@ -48,7 +48,8 @@ def quarantine_bad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Valid changes are written beside it, so a downstream apply step can proceed.
     """
-    valid, bad = ch.split_bad_changes(drop_change_replays(spark, data_dir))
+    valid, bad = ch.split_bad_changes(_changes(spark, data_dir))
+    valid, bad = ch.drop_replays(valid), ch.drop_replays(bad)
     ns = new_namespace(spark, "change_quarantine")
     tb.replace_table(bad, ns, "quarantine")
     tb.replace_table(valid, ns, "valid_changes")
@@ -87,12 +88,18 @@ WHERE id IS NOT NULL GROUP BY id HAVING count(DISTINCT change_id) >= 2
 
 
 def _apply(spark: SparkSession, data_dir: str, as_of: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(replica, quarantine)``.
+
+    Valid and bad rows are split before replays are dropped, each side on its
+    own: the bad side is a pushed-down filter over a tiny share of the feed, so
+    the full feed is shuffled once, for the valid changes only.
+    """
     snapshot = read_table(spark, data_dir, "specimen").select(*IMAGE_COLUMNS)
-    changes = ch.drop_replays(_changes(spark, data_dir))
+    changes = _changes(spark, data_dir)
     if as_of is not None:
         changes = changes.where(F.col("committed_at") <= utc_instant(as_of))
     valid, bad = ch.split_bad_changes(changes)
-    return ch.apply_changes(snapshot, valid), bad
+    return ch.apply_changes(snapshot, ch.drop_replays(valid)), ch.drop_replays(bad)
 
 
 def apply_specimen_changes(spark: SparkSession, data_dir: str) -> DataFrame:
