@@ -5,9 +5,11 @@ resumes where it left off: file-source offsets and sink commits are recorded
 together, and sinks are either Spark's exactly-once file sink or a
 ``foreachBatch`` writer that is idempotent per batch id.
 
-* :func:`start_dedupe` passes each change on once.  Deduplication state is
-  keyed by ``(change_id, committed_at)`` under an event-time watermark, so
-  state for old changes is dropped instead of growing forever.
+* :func:`start_dedupe` passes each change on once.  Instead of keeping every
+  change id in streaming state (which grows without bound) or expiring it with
+  a watermark (which would drop rows arriving later than the watermark), each
+  batch is checked against the sink itself, pruned to the commit months
+  the batch touches.
 * :func:`start_hourly_counts` counts distinct changes per op in hourly windows
   and emits each window once the watermark closes it; at the end of a bounded
   input, :func:`hourly_counts` adds the windows still open, read from the
@@ -30,11 +32,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from mirrorline.functions.time import utc_month
 from mirrorline.operators import tables as tb
 from mirrorline.operators.changes import DEFAULT_ORDER, latest_per_key, split_bad_changes
 from mirrorline.operators.lookup import bounded_broadcast
 
 DEFAULT_WATERMARK = "7 days"
+# Partition columns of the deduplicated sink.
+COMMIT_MONTH = "_commit_month"
+STREAM_BATCH = "_stream_batch"
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
@@ -51,18 +57,65 @@ def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return w.start()
 
 
+class DedupeWriter:
+    """``foreachBatch`` writer that appends each change to a sink only if it is not there yet.
+
+    The sink is partitioned by UTC commit month and by batch id.  A batch is
+    deduplicated within itself, then anti-joined with the sink rows of just the
+    commit months it touches (partition pruning), so late replays are caught no
+    matter how late they arrive and no row is ever dropped for lateness.  Each
+    batch overwrites only its own ``batch_id`` partitions, so re-running a batch
+    after a failure writes the same rows again instead of adding copies.
+    """
+
+    def __init__(self, sink_path: str, change_id: str = "change_id", event_time: str = "committed_at"):
+        self.sink_path = sink_path
+        self.change_id = change_id
+        self.event_time = event_time
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        columns = batch.columns
+        fresh = batch.dropDuplicates([self.change_id]).withColumn(COMMIT_MONTH, utc_month(self.event_time))
+        months = [r[0] for r in fresh.select(COMMIT_MONTH).distinct().collect()]
+        seen = self._existing(spark, months, batch_id)
+        if seen is not None:
+            fresh = fresh.join(seen, self.change_id, "left_anti")
+        (
+            fresh.select(*columns, COMMIT_MONTH, F.lit(batch_id).alias(STREAM_BATCH))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(COMMIT_MONTH, STREAM_BATCH)
+            .parquet(self.sink_path)
+        )
+
+    def _existing(self, spark: SparkSession, months: list, batch_id: int) -> DataFrame | None:
+        if not months:
+            return None
+        try:
+            sink = spark.read.parquet(self.sink_path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return None
+            raise
+        return sink.where(F.col(COMMIT_MONTH).isin(months) & (F.col(STREAM_BATCH) != batch_id)).select(self.change_id)
+
+
+def read_deduped(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The changes a :class:`DedupeWriter` has passed on, without its partition columns."""
+    return spark.read.parquet(sink_path).drop(COMMIT_MONTH, STREAM_BATCH)
+
+
 def start_dedupe(
     stream: DataFrame,
     sink_path: str,
     checkpoint: str,
     change_id: str = "change_id",
     event_time: str = "committed_at",
-    watermark: str = DEFAULT_WATERMARK,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Write each distinct change once to a Parquet sink (exactly once across restarts)."""
-    deduped = stream.withWatermark(event_time, watermark).dropDuplicates([change_id, event_time])
-    writer = deduped.writeStream.format("parquet").option("path", sink_path).outputMode("append")
+    """Pass each distinct change on once to a Parquet sink, across restarts and however late it arrives."""
+    writer = stream.writeStream.foreachBatch(DedupeWriter(sink_path, change_id, event_time))
     return _start(writer, checkpoint, available_now)
 
 

@@ -72,7 +72,7 @@ def test_dedupe_stream_emits_each_change_once(spark):
     _release(spark, inbox, 2)
     _release(spark, inbox, 3)
     _run(st.start_dedupe(st.file_stream(spark, f"{inbox}/*", schema), sink, ckpt))
-    ids = [r["change_id"] for r in spark.read.parquet(sink).collect()]
+    ids = [r["change_id"] for r in st.read_deduped(spark, sink).collect()]
     assert sorted(ids) == list(range(1, 10))
 
 
