@@ -333,3 +333,39 @@ WHERE o.id IS NULL OR n.id IS NULL
    OR o.volume_ml IS DISTINCT FROM n.volume_ml OR o.notes IS DISTINCT FROM n.notes
    OR o.updated_at IS DISTINCT FROM n.updated_at
 """
+
+
+def change_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery batch: distinct changes by op, replays, keyless rows, and the commit span.
+
+    A batch whose replays or keyless rows jump, or whose commit span widens,
+    points at a problem in the capture process before it reaches the replica.
+    """
+    raw = _changes(spark, data_dir)
+    per_change = raw.groupBy("batch_id", "change_id").agg(
+        F.count(F.lit(1)).alias("_copies"), F.first("op").alias("op"), F.first("id").alias("id"),
+        F.first("committed_at").alias("committed_at"),
+    )
+    return per_change.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count(F.when(F.col("op") == "I", 1)).alias("inserts"),
+        F.count(F.when(F.col("op") == "U", 1)).alias("updates"),
+        F.count(F.when(F.col("op") == "D", 1)).alias("deletes"),
+        (F.sum("_copies") - F.count(F.lit(1))).alias("replayed_rows"),
+        F.count(F.when(F.col("id").isNull(), 1)).alias("keyless_changes"),
+        F.min("committed_at").alias("first_commit"),
+        F.max("committed_at").alias("last_commit"),
+    )
+
+
+CHANGE_BATCH_SUMMARY_SQL = """
+WITH c AS (SELECT batch_id, change_id, count(*) AS copies, any_value(op) AS op, any_value(id) AS id,
+                  any_value(committed_at) AS committed_at
+           FROM specimen_changes GROUP BY batch_id, change_id)
+SELECT batch_id, count(*) AS changes,
+  count(*) FILTER (WHERE op = 'I') AS inserts, count(*) FILTER (WHERE op = 'U') AS updates,
+  count(*) FILTER (WHERE op = 'D') AS deletes, sum(copies) - count(*) AS replayed_rows,
+  count(*) FILTER (WHERE id IS NULL) AS keyless_changes,
+  min(committed_at) AS first_commit, max(committed_at) AS last_commit
+FROM c GROUP BY batch_id
+"""

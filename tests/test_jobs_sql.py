@@ -38,6 +38,8 @@ CASES = [
     (results.qc_control_stats, results.QC_CONTROL_STATS_SQL),
     (results.orphan_results, results.ORPHAN_RESULTS_SQL),
     (results.result_facts, results.RESULT_FACTS_SQL),
+    (results.result_flag_rates, results.RESULT_FLAG_RATES_SQL),
+    (changes.change_batch_summary, changes.CHANGE_BATCH_SUMMARY_SQL),
     (settings.build_cluster_settings, settings.BUILD_CLUSTER_SETTINGS_SQL),
     (settings.patch_base_settings, settings.PATCH_BASE_SETTINGS_SQL),
     (settings.config_override_report, settings.CONFIG_OVERRIDE_REPORT_SQL),
