@@ -211,15 +211,24 @@ class ReplicaApplier:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        valid, bad = split_bad_changes(batch.dropDuplicates(["change_id"]), key=self.key, op=self.op)
+        valid, bad = split_bad_changes(batch, key=self.key, op=self.op)
         ns_dir = tb.namespace_location(spark, self.namespace)
-        bad.write.mode("overwrite").parquet(f"{ns_dir}/_quarantine/{self.name}/batch={batch_id}")
+        bad.dropDuplicates(["change_id"]).write.mode("overwrite").parquet(
+            f"{ns_dir}/_quarantine/{self.name}/batch={batch_id}"
+        )
+        # Replays need no separate pass: they are identical rows, and compaction keeps one per key.
         latest = latest_per_key(valid.select(self.op, *self.order, *self.columns), [self.key], self.order)
         incoming = latest.select(
             *self.columns,
             F.struct(*self.order).alias("_version"),
             (F.col(self.op) == F.lit("D")).alias("_deleted"),
-        )
+        ).persist()
+        try:
+            self._merge(spark, incoming, batch_id)
+        finally:
+            incoming.unpersist()
+
+    def _merge(self, spark: SparkSession, incoming: DataFrame, batch_id: int) -> None:
         state = self._state_before(spark, batch_id)
         ids = bounded_broadcast(incoming.select(self.key))
         untouched = state.join(ids, self.key, "left_anti")
