@@ -15,7 +15,7 @@ from mirrorline.functions.names import qualify_name
 from mirrorline.functions.time import seconds_between, utc_month
 from mirrorline.operators import lookup
 from mirrorline.operators import tables as tb
-from mirrorline.sources.files import read_table
+from mirrorline.sources.files import query_views, read_table
 from mirrorline.workspace import new_namespace
 
 SITE_FIELDS = ["site_code", "region", "zone"]
@@ -171,9 +171,8 @@ def sql_over_named_views(spark: SparkSession, data_dir: str) -> DataFrame:
     The second registration replaces the first, so the count is over specimen.
     """
     session = spark.newSession()
-    _site(session, data_dir).createOrReplaceTempView("src")
-    _specimen(session, data_dir).createOrReplaceTempView("src")
-    return session.sql("SELECT site_id, count(*) AS n FROM src GROUP BY site_id")
+    views = [("src", _site(session, data_dir)), ("src", _specimen(session, data_dir))]
+    return query_views(session, views, "SELECT site_id, count(*) AS n FROM src GROUP BY site_id")
 
 
 SQL_OVER_NAMED_VIEWS_SQL = "SELECT site_id, count(*) AS n FROM specimen GROUP BY site_id"

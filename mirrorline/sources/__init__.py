@@ -1,6 +1,6 @@
 """Readers: JDBC tables and catalogs, Parquet table folders, partitioned folders."""
 
-from mirrorline.sources.files import read_table, write_partitioned, read_partitioned
+from mirrorline.sources.files import query_views, read_partitioned, read_table, write_partitioned
 from mirrorline.sources.jdbc import (
     JdbcSource,
     jdbc_scan,
@@ -12,6 +12,7 @@ from mirrorline.sources.jdbc import (
 
 __all__ = [
     "read_table",
+    "query_views",
     "write_partitioned",
     "read_partitioned",
     "JdbcSource",

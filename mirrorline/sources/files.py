@@ -42,3 +42,15 @@ def read_partitioned(
     fields = [f for f in data_schema.fields if f.name not in set(partition_columns)]
     fields += [T.StructField(c, T.StringType(), True) for c in partition_columns]
     return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
+def query_views(spark: SparkSession, views: Sequence[tuple[str, DataFrame]], sql: str) -> DataFrame:
+    """Register lazily read DataFrames as session views, in order, and run ``sql`` over them.
+
+    A name registered twice ends up bound to the later DataFrame, as
+    ``createOrReplaceTempView`` replaces the earlier view.  The DataFrames must
+    belong to ``spark``.
+    """
+    for name, df in views:
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)

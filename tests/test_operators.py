@@ -178,5 +178,6 @@ def test_bag_equality(spark):
     a = spark.createDataFrame([(1, None), (1, None), (2, "x")], KV)
     b = spark.createDataFrame([(2, "x"), (1, None), (1, None)], KV)
     c = spark.createDataFrame([(2, "x"), (1, None)], KV)
-    assert bag_equal(a, b)
-    assert not bag_equal(a, c)
+    for exact in (False, True):
+        assert bag_equal(a, b, exact=exact)
+        assert not bag_equal(a, c, exact=exact)
