@@ -49,6 +49,12 @@ def sf_dir(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def table_dir(request, data_root):
+    """The sf0.01 tables, and a small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)
+
+
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

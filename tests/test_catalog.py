@@ -20,5 +20,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_catalog_jobs_match_sql(spark, sf_dir, job, sql):
-    assert_matches_sql(job(spark, sf_dir), sql, sf_dir)
+def test_catalog_jobs_match_sql(spark, table_dir, job, sql):
+    assert_matches_sql(job(spark, table_dir), sql, table_dir)

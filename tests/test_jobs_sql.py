@@ -49,8 +49,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, sf_dir, job, sql):
-    assert_matches_sql(job(spark, sf_dir), sql, sf_dir)
+def test_job_matches_sql(spark, table_dir, job, sql):
+    assert_matches_sql(job(spark, table_dir), sql, table_dir)
 
 TABLE_CASES = [
     (tables.append_rows, tables.APPEND_ROWS_SQL),
@@ -65,5 +65,5 @@ TABLE_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", TABLE_CASES, ids=[c[0].__name__ for c in TABLE_CASES])
-def test_table_job_matches_sql(spark, sf_dir, job, sql):
-    assert_matches_sql(job(spark, sf_dir), sql, sf_dir)
+def test_table_job_matches_sql(spark, table_dir, job, sql):
+    assert_matches_sql(job(spark, table_dir), sql, table_dir)
