@@ -16,11 +16,11 @@ together, and sinks are either Spark's exactly-once file sink or a
   query's state store.
 * :func:`start_results_append` appends a results feed to a table, exactly once.
 * :func:`start_replica_apply` keeps a keyed replica current.  Each micro-batch
-  is compacted to the latest change per key and merged into a versioned state
-  that remembers every key's last applied ``(committed_at, change_id)`` and
-  deletions (tombstones).  A change older than what a key already holds is
-  ignored, so replays and late arrivals are harmless and re-running a batch
-  after a failure yields the same state.
+  is compacted to the latest change per key and appended as a versioned delta;
+  the replica is the greatest ``(committed_at, change_id)`` per key over a base
+  and its deltas, with deletions kept as tombstones, and the deltas are folded
+  into a new base every few batches.  Replays and late arrivals lose to newer
+  versions, and re-running a batch after a failure yields the same files.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ from pyspark.sql.streaming import StreamingQuery
 from mirrorline.functions.time import utc_month
 from mirrorline.operators import tables as tb
 from mirrorline.operators.changes import DEFAULT_ORDER, latest_per_key, split_bad_changes
-from mirrorline.operators.lookup import bounded_broadcast
 
 DEFAULT_WATERMARK = "7 days"
 # Partition columns of the deduplicated sink.
@@ -170,12 +169,21 @@ def start_results_append(
 
 
 class ReplicaApplier:
-    """``foreachBatch`` writer that merges change micro-batches into a versioned replica.
-
-    State lives in ``namespace.<name>__state`` (image columns plus the applied
-    version and a deletion flag); the replica ``namespace.<name>`` is a view of
-    the live rows.  Quarantined rows are written per batch under the namespace's
-    ``_quarantine`` folder.
+    """``foreachBatch`` writer that keeps a keyed replica current, merging on read.
+
+    Every key's row carries the version ``(committed_at, change_id)`` of the
+    change that set it and a deletion flag (a tombstone, so an older change
+    arriving after a delete cannot bring the key back).  A micro-batch is
+    compacted to its latest change per key and *appended* as a delta, so the
+    work per batch follows the batch size, not the replica size.  The replica
+    is the greatest version per key over the current base and its deltas; every
+    ``compact_every`` batches those are folded into a new base.  All writes of
+    a batch go to folders named by its batch id, so re-running a batch after a
+    failure rewrites the same files.
+
+    ``namespace.<name>__state`` shows the resolved rows with versions and
+    tombstones; ``namespace.<name>`` the live rows.  Quarantined rows are
+    written per batch under the namespace's ``_quarantine`` folder.
     """
 
     def __init__(
@@ -187,6 +195,7 @@ class ReplicaApplier:
         key: str = "id",
         op: str = "op",
         order: Sequence[str] = DEFAULT_ORDER,
+        compact_every: int = 10,
     ):
         self.namespace = namespace
         self.name = name
@@ -194,6 +203,7 @@ class ReplicaApplier:
         self.key = key
         self.op = op
         self.order = list(order)
+        self.compact_every = max(1, compact_every)
         self.version_type = T.StructType([T.StructField(c, change_schema[c].dataType) for c in self.order])
 
     @property
@@ -201,13 +211,14 @@ class ReplicaApplier:
         return f"{self.name}__state"
 
     def initialize(self, snapshot: DataFrame) -> None:
-        """Create the state from a snapshot (no version: any change wins) unless it already exists."""
+        """Make the snapshot the first base (no version: any change wins) unless a base exists."""
         spark = snapshot.sparkSession
         if tb.table_exists(spark, self.namespace, self.state_name):
             return
         version = F.lit(None).cast(self.version_type)
-        state = snapshot.select(*self.columns).withColumn("_version", version).withColumn("_deleted", F.lit(False))
-        self._publish(spark, state, batch_id=-1)
+        base = snapshot.select(*self.columns).withColumn("_version", version).withColumn("_deleted", F.lit(False))
+        base.write.mode("overwrite").parquet(self._base_path(spark, 0))
+        self._publish(spark, 0)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -216,66 +227,75 @@ class ReplicaApplier:
         bad.dropDuplicates(["change_id"]).write.mode("overwrite").parquet(
             f"{ns_dir}/_quarantine/{self.name}/batch={batch_id}"
         )
-        # Replays need no separate pass: they are identical rows, and compaction keeps one per key.
+        generation = batch_id // self.compact_every
+        if generation > 0 and batch_id % self.compact_every == 0:
+            self._resolve(spark, generation - 1).write.mode("overwrite").parquet(self._base_path(spark, generation))
+        # Replays are identical rows; compaction keeps one row per key either way.
         latest = latest_per_key(valid.select(self.op, *self.order, *self.columns), [self.key], self.order)
-        incoming = latest.select(
+        delta = latest.select(
             *self.columns,
             F.struct(*self.order).alias("_version"),
             (F.col(self.op) == F.lit("D")).alias("_deleted"),
-        ).persist()
-        try:
-            self._merge(spark, incoming, batch_id)
-        finally:
-            incoming.unpersist()
-
-    def _merge(self, spark: SparkSession, incoming: DataFrame, batch_id: int) -> None:
-        state = self._state_before(spark, batch_id)
-        ids = bounded_broadcast(incoming.select(self.key))
-        untouched = state.join(ids, self.key, "left_anti")
-        touched = state.join(ids, self.key, "left_semi")
-        s = touched.select(*[F.col(c).alias(f"s_{i}") for i, c in enumerate(self._state_columns)])
-        c = incoming.select(*[F.col(x).alias(f"c_{i}") for i, x in enumerate(self._state_columns)])
-        ki = self._state_columns.index(self.key)
-        vi = self._state_columns.index("_version")
-        j = s.join(c, F.col(f"s_{ki}") == F.col(f"c_{ki}"), "full")
-        take_new = F.col(f"s_{ki}").isNull() | F.col(f"s_{vi}").isNull() | (F.col(f"c_{vi}") > F.col(f"s_{vi}"))
-        take_new = F.col(f"c_{ki}").isNotNull() & take_new
-        resolved = j.select(
-            *[
-                F.when(take_new, F.col(f"c_{i}")).otherwise(F.col(f"s_{i}")).alias(x)
-                for i, x in enumerate(self._state_columns)
-            ]
         )
-        self._publish(spark, untouched.unionByName(resolved), batch_id)
+        delta.write.mode("overwrite").parquet(f"{self._delta_path(spark, generation)}/batch={batch_id}")
+        self._publish(spark, generation)
 
     @property
     def _state_columns(self) -> list[str]:
         return [*self.columns, "_version", "_deleted"]
 
-    def _version_path(self, spark: SparkSession, batch_id: int) -> str:
-        return f"{tb.namespace_location(spark, self.namespace)}/_state/{self.name}/batch={batch_id:012d}"
+    def _root(self, spark: SparkSession) -> str:
+        return f"{tb.namespace_location(spark, self.namespace)}/_state/{self.name}"
 
-    def _state_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        log = spark.read.parquet(self._log_path(spark)).where(F.col("batch_id") < batch_id)
-        last = log.agg(F.max("batch_id")).collect()[0][0]
-        return spark.read.parquet(self._version_path(spark, last))
+    def _base_path(self, spark: SparkSession, generation: int) -> str:
+        return f"{self._root(spark)}/base/generation={generation:08d}"
 
-    def _log_path(self, spark: SparkSession) -> str:
-        return f"{tb.namespace_location(spark, self.namespace)}/_state/{self.name}/_log"
+    def _delta_path(self, spark: SparkSession, generation: int) -> str:
+        return f"{self._root(spark)}/delta/generation={generation:08d}"
 
-    def _publish(self, spark: SparkSession, state: DataFrame, batch_id: int) -> None:
-        path = self._version_path(spark, batch_id)
-        state.write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(batch_id, path)], "batch_id long, path string").write.mode("append").parquet(
-            self._log_path(spark)
+    def _sources(self, spark: SparkSession, generation: int) -> DataFrame:
+        rows = spark.read.parquet(self._base_path(spark, generation)).select(*self._state_columns)
+        try:
+            deltas = spark.read.parquet(self._delta_path(spark, generation)).select(*self._state_columns)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+            return rows
+        return rows.unionByName(deltas)
+
+    def _resolve(self, spark: SparkSession, generation: int) -> DataFrame:
+        """Greatest version per key over a generation's base and deltas (base rows have no version)."""
+        rest = [c for c in self._state_columns if c != self.key and c != "_version"]
+        packed = F.struct(F.col("_version"), *[F.col(c) for c in rest])
+        grouped = self._sources(spark, generation).groupBy(self.key).agg(F.max(packed).alias("_m"))
+        return grouped.select(
+            *[F.col(self.key) if c == self.key else F.col(f"_m.{c}").alias(c) for c in self._state_columns]
         )
-        cols = ", ".join(f"`{c}`" for c in self.columns)
+
+    def _publish(self, spark: SparkSession, generation: int) -> None:
+        base = self._base_path(spark, generation)
+        delta = self._delta_path(spark, generation)
+        cols = [f"`{c}`" for c in self._state_columns]
+        has_delta = True
+        try:
+            spark.read.parquet(delta).limit(0).collect()
+        except Exception:
+            has_delta = False
+        union = f"SELECT {', '.join(cols)} FROM parquet.`{base}`"
+        if has_delta:
+            union += f" UNION ALL SELECT {', '.join(cols)} FROM parquet.`{delta}`"
+        rest = [c for c in self._state_columns if c not in (self.key, "_version")]
+        packed = ", ".join(["'_version', `_version`"] + [f"'{c}', `{c}`" for c in rest])
+        picked = ", ".join(f"_m.`{c}` AS `{c}`" for c in ["_version", *rest])
         spark.sql(
-            f"CREATE OR REPLACE VIEW {tb.ident(self.namespace, self.state_name)} AS SELECT * FROM parquet.`{path}`"
+            f"CREATE OR REPLACE VIEW {tb.ident(self.namespace, self.state_name)} AS "
+            f"SELECT `{self.key}`, {picked} FROM ("
+            f"SELECT `{self.key}`, max(named_struct({packed})) AS _m FROM ({union}) GROUP BY `{self.key}`)"
         )
+        live = ", ".join(f"`{c}`" for c in self.columns)
         spark.sql(
-            f"CREATE OR REPLACE VIEW {tb.ident(self.namespace, self.name)} "
-            f"AS SELECT {cols} FROM parquet.`{path}` WHERE NOT _deleted"
+            f"CREATE OR REPLACE VIEW {tb.ident(self.namespace, self.name)} AS "
+            f"SELECT {live} FROM {tb.ident(self.namespace, self.state_name)} WHERE NOT `_deleted`"
         )
 
 

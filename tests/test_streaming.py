@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from mirrorline.operators import tables as tb
@@ -45,12 +46,13 @@ def _run(q):
     assert q.exception() is None
 
 
-def test_replica_stream_survives_restart_and_late_changes(spark):
+@pytest.mark.parametrize("compact_every", [1, 2, 10])
+def test_replica_stream_survives_restart_and_late_changes(spark, compact_every):
     root = new_run_dir(spark, "stream-test")
     inbox, ckpt = f"{root}/inbox", f"{root}/ckpt"
     ns = new_namespace(spark, "stream_test")
     schema = spark.createDataFrame([], SCHEMA).schema
-    applier = st.ReplicaApplier(ns, "specimen", IMAGE, schema)
+    applier = st.ReplicaApplier(ns, "specimen", IMAGE, schema, compact_every=compact_every)
     applier.initialize(spark.createDataFrame(SNAPSHOT, spark.createDataFrame([], SCHEMA).select(*IMAGE).schema))
     for i in range(2):
         _release(spark, inbox, i)
@@ -60,6 +62,8 @@ def test_replica_stream_survives_restart_and_late_changes(spark):
     _run(st.start_replica_apply(st.file_stream(spark, f"{inbox}/*", schema, 1), applier, ckpt))
     got = {r["id"]: r["status"] for r in spark.table(tb.ident(ns, "specimen")).collect()}
     assert got == {1: "latest", 3: "c", 4: "orig", 50: "new"}
+    state = {r["id"]: r["_deleted"] for r in spark.table(tb.ident(ns, "specimen__state")).collect()}
+    assert state[2] is True  # the delete is kept as a tombstone
 
 
 def test_dedupe_stream_emits_each_change_once(spark):
