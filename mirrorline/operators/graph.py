@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mirrorline.operators.lookup import skew_aware_join
 from mirrorline.workspace import cut_lineage
 
 
@@ -28,7 +29,8 @@ def resolve_roots(nodes: DataFrame, node: str = "id", parent: str = "parent_id",
     """
     ids = nodes.select(F.col(node).alias("_pid")).distinct()
     links = nodes.select(F.col(node).alias("n"), F.col(parent).alias("p"))
-    links = links.join(ids, links["p"] == ids["_pid"], "left").select(
+    # Nodes without a parent skip the join (their null keys would all land in one task).
+    links = skew_aware_join(links, ids, "p", "_pid", "left").select(
         "n", F.when(F.col("_pid").isNotNull(), F.col("p")).alias("p")
     )
     # state: n -> a (current ancestor pointer), d (links jumped), done (a is a root)

@@ -217,9 +217,10 @@ def validate_specimen_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _specimen(spark, data_dir).select("id", "site_id", "parent_id", "attrs")
     sites = lookup.bounded_broadcast(_site(spark, data_dir).select(F.col("site_id").alias("_known_site")).distinct())
     parents = s.select(F.col("id").alias("_known_parent"))
-    checked = s.join(sites, F.col("site_id") == F.col("_known_site"), "left").join(
-        parents, F.col("parent_id") == F.col("_known_parent"), "left"
-    )
+    with_site = s.join(sites, F.col("site_id") == F.col("_known_site"), "left")
+    # Most specimens have no parent; those rows skip the parent join instead of
+    # all hashing to the task that owns the null key.
+    checked = lookup.skew_aware_join(with_site, parents, "parent_id", "_known_parent", "left")
     reasons = F.array_compact(
         F.array(
             F.when(F.col("site_id").isNull(), F.lit("missing_site")),
