@@ -56,6 +56,15 @@ def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return w.start()
 
 
+def publish_sink(spark: SparkSession, sink_path: str, namespace: str, name: str) -> None:
+    """Name a file-sink folder as ``namespace.name``.
+
+    The name is a view over the folder path, so reads go through the sink's
+    commit log and never see files of an uncommitted batch.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {tb.ident(namespace, name)} AS SELECT * FROM parquet.`{sink_path}`")
+
+
 class DedupeWriter:
     """``foreachBatch`` writer that appends each change to a sink only if it is not there yet.
 

@@ -112,3 +112,16 @@ def test_results_append_is_exactly_once(spark):
     _run(st.start_results_append(st.file_stream(spark, f"{inbox}/*", df.schema), target, ckpt))
     back = sorted(tuple(r) for r in spark.read.parquet(target).collect())
     assert back == sorted(rows)
+
+
+def test_published_sink_ignores_uncommitted_files(spark):
+    root = new_run_dir(spark, "sink-test")
+    inbox, target, ckpt = f"{root}/inbox", f"{root}/target", f"{root}/ckpt"
+    df = spark.createDataFrame([(i, "a") for i in range(5)], "result_id long, analyte string")
+    df.coalesce(1).write.parquet(f"{inbox}/a")
+    _run(st.start_results_append(st.file_stream(spark, f"{inbox}/*", df.schema), target, ckpt))
+    # A stray file, as a failed batch could leave behind, is not in the sink's commit log.
+    df.coalesce(1).write.mode("append").parquet(target)
+    ns = new_namespace(spark, "sink_test")
+    st.publish_sink(spark, target, ns, "results")
+    assert spark.table(tb.ident(ns, "results")).count() == 5
