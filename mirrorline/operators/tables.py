@@ -9,16 +9,24 @@ version; a failed write leaves the previous one in place.  Appends add files to
 the current version.  Old versions are kept on disk; removing them is left to
 the table owner.
 
+Keyed replicas can be stored bucketed by their key: the version is then a
+catalog table (named ``<name>__version_<id>``, hidden from listings) written
+with ``bucketBy``, and merges into it shuffle only the incoming rows.
+
 The scheme assumes one writer per table at a time.  It is not a transaction log.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PROPERTY = "mirrorline.version_path"
+VERSION_TABLE_PROPERTY = "mirrorline.version_table"
+VERSION_MARK = "__version_"
 
 
 def ident(namespace: str, name: str) -> str:
@@ -44,19 +52,67 @@ def current_version_path(spark: SparkSession, namespace: str, name: str) -> str
     return props.get(VERSION_PROPERTY)
 
 
-def replace_table(df: DataFrame, namespace: str, name: str) -> str:
+def replace_table(
+    df: DataFrame,
+    namespace: str,
+    name: str,
+    bucket_by: Sequence[str] | None = None,
+    buckets: int | None = None,
+) -> str:
     """Create ``namespace.name`` from ``df``, or replace its schema and rows.
 
     ``df`` may read the table it replaces: the new version is written in full
     before the name is switched.  Returns the new version's folder.
+
+    With ``bucket_by`` the version is stored as a table bucketed by those
+    columns (``buckets`` buckets, default ``spark.sql.shuffle.partitions``), so
+    later joins and merges on those keys read it without shuffling it.
     """
     spark = df.sparkSession
-    path = f"{namespace_location(spark, namespace)}/_versions/{_folder(name)}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    _publish(spark, namespace, name, path)
+    version = uuid.uuid4().hex
+    path = f"{namespace_location(spark, namespace)}/_versions/{_folder(name)}/{version}"
+    if not bucket_by:
+        df.write.mode("errorifexists").parquet(path)
+        _publish(spark, namespace, name, path)
+        return path
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}{VERSION_MARK}{version}"
+    keys = list(bucket_by)
+    # Hash-partitioning on the bucket keys first gives one file per bucket.
+    (
+        df.repartition(n, *[F.col(_q(k)) for k in keys])
+        .write.format("parquet")
+        .bucketBy(n, *keys)
+        .option("path", path)
+        .saveAsTable(ident(namespace, table))
+    )
+    previous = current_version_table(spark, namespace, name)
+    _publish(spark, namespace, name, path, table)
+    if previous:
+        # Only the catalog entry of the superseded version goes; its files stay.
+        spark.sql(f"DROP TABLE IF EXISTS {ident(namespace, previous)}")
     return path
 
 
+def current_version_table(spark: SparkSession, namespace: str, name: str) -> str | None:
+    """Catalog table holding the current (bucketed) version, if the table was written bucketed."""
+    if not table_exists(spark, namespace, name):
+        return None
+    rows = spark.sql(f"SHOW TBLPROPERTIES {ident(namespace, name)}").collect()
+    return {r[0]: r[1] for r in rows}.get(VERSION_TABLE_PROPERTY)
+
+
+def bucket_columns(spark: SparkSession, namespace: str, name: str) -> list[str] | None:
+    """Bucketing columns of the table's current version, or None when it is not bucketed."""
+    table = current_version_table(spark, namespace, name)
+    if table is None:
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {ident(namespace, table)}").collect()
+    info = {r[0]: r[1] for r in rows}
+    text = info.get("Bucket Columns")
+    return [c.strip().strip("`") for c in text.strip("[]").split(",")] if text else None
+
+
 def stage(df: DataFrame, namespace: str, label: str) -> DataFrame:
     """Write ``df`` once to a staging folder of the namespace and return a DataFrame over the files.
 
@@ -91,6 +147,10 @@ def append_rows(df: DataFrame, namespace: str, name: str) -> None:
     aligned = df.select(
         [df[df.columns[i]].cast(f.dataType).alias(f.name) for i, f in enumerate(target.schema.fields)]
     )
+    table = current_version_table(spark, namespace, name)
+    if table is not None:
+        aligned.write.insertInto(ident(namespace, table))
+        return
     path = current_version_path(spark, namespace, name)
     if path is None:
         aligned.write.insertInto(ident(namespace, name))
@@ -102,7 +162,7 @@ def append_rows(df: DataFrame, namespace: str, name: str) -> None:
 def delete_all_rows(spark: SparkSession, namespace: str, name: str) -> None:
     """Remove every row of ``namespace.name`` and keep the table with its schema."""
     current = spark.table(ident(namespace, name))
-    replace_table(current.limit(0), namespace, name)
+    replace_table(current.limit(0), namespace, name, bucket_by=bucket_columns(spark, namespace, name))
 
 
 def row_count(spark: SparkSession, namespace: str, name: str) -> DataFrame:
@@ -118,7 +178,9 @@ def drop_table(spark: SparkSession, namespace: str, name: str) -> None:
 
 def list_tables(spark: SparkSession, namespace: str) -> list[str]:
     """Public table names in a namespace (temporary views excluded)."""
-    return sorted(t.name for t in spark.catalog.listTables(namespace) if not t.isTemporary)
+    return sorted(
+        t.name for t in spark.catalog.listTables(namespace) if not t.isTemporary and VERSION_MARK not in t.name
+    )
 
 
 def reset_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
@@ -133,13 +195,14 @@ def reset_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(namespace)}{where}")
 
 
-def _publish(spark: SparkSession, namespace: str, name: str, path: str) -> None:
+def _publish(spark: SparkSession, namespace: str, name: str, path: str, table: str | None = None) -> None:
     escaped = path.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {ident(namespace, name)} "
-        f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{escaped}') "
-        f"AS SELECT * FROM parquet.`{path}`"
-    )
+    props = f"'{VERSION_PROPERTY}' = '{escaped}'"
+    source = f"parquet.`{path}`"
+    if table is not None:
+        props += f", '{VERSION_TABLE_PROPERTY}' = '{table}'"
+        source = ident(namespace, table)
+    spark.sql(f"CREATE OR REPLACE VIEW {ident(namespace, name)} TBLPROPERTIES ({props}) AS SELECT * FROM {source}")
 
 
 def _folder(name: str) -> str:

@@ -115,3 +115,25 @@ def test_saved_table_outlives_the_session(tmp_path):
                              cwd=tempfile.mkdtemp(prefix="hive-test-"), timeout=600)
         assert out.returncode == 0, out.stderr[-2000:]
     assert "[(1, '007'), (2, None)]" in out.stdout
+
+
+def test_keyed_replica_merges_without_shuffling_the_replica(spark):
+    from mirrorline.operators import merge
+
+    ns = new_namespace(spark, "t")
+    base = spark.range(1000).select(F.col("id"), F.lit("v0").alias("v"))
+    assert merge.create_or_merge(base, ns, "r", ["id"], buckets=8) == "create"
+    incoming = spark.range(990, 1010).select(F.col("id"), F.lit("v1").alias("v"))
+    replica = spark.table(tb.ident(ns, "r"))
+    plan = merge.upsert(replica, incoming, ["id"], check=False)._jdf.queryExecution().executedPlan().toString()
+    # Exactly one exchange: the incoming rows; the bucketed replica is read in place.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert merge.create_or_merge(incoming, ns, "r", ["id"], buckets=8) == "merge"
+    rows = dict(spark.table(tb.ident(ns, "r")).select("id", "v").collect())
+    assert len(rows) == 1010 and rows[5] == "v0" and rows[995] == "v1" and rows[1005] == "v1"
+    assert tb.list_tables(spark, ns) == ["r"]
+    tb.append_rows(spark.createDataFrame([(5, "dup")], "id long, v string"), ns, "r")
+    assert spark.table(tb.ident(ns, "r")).count() == 1011
+    tb.delete_all_rows(spark, ns, "r")
+    assert spark.table(tb.ident(ns, "r")).count() == 0
+    assert tb.bucket_columns(spark, ns, "r") == ["id"]
