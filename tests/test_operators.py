@@ -181,3 +181,16 @@ def test_bag_equality(spark):
     for exact in (False, True):
         assert bag_equal(a, b, exact=exact)
         assert not bag_equal(a, c, exact=exact)
+
+
+def test_broadcast_only_within_bounds(spark):
+    from mirrorline.operators.lookup import bounded_broadcast
+
+    small = spark.range(10)
+
+    def plan(df):
+        return df._jdf.queryExecution().logical().toString()
+
+    assert "broadcast" in plan(bounded_broadcast(small, max_rows=10)).lower()
+    assert "broadcast" not in plan(bounded_broadcast(small, max_rows=9)).lower()
+    assert "broadcast" not in plan(bounded_broadcast(small, max_bytes=16 * 9)).lower()
