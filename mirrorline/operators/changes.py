@@ -55,6 +55,22 @@ def split_bad_changes(
     return valid, bad
 
 
+def quarantine_changes(
+    changes: DataFrame, namespace: str, name: str = "quarantine", change_id: str = "change_id", **split_args
+) -> DataFrame:
+    """Write unusable changes (one row per change, with the reason) to ``namespace.name``; return the valid ones.
+
+    Only the bad rows, a small share of the feed, are deduplicated and written;
+    the valid rows are passed on lazily (replays included), so the next step
+    reads the feed once more instead of a full copy being stored.
+    """
+    from mirrorline.operators import tables as tb
+
+    valid, bad = split_bad_changes(changes, change_id=change_id, **split_args)
+    tb.replace_table(drop_replays(bad, change_id), namespace, name)
+    return valid
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
     """The whole row of the latest change per key, latest meaning greatest ``order`` tuple.
 

@@ -46,13 +46,11 @@ DROP_CHANGE_REPLAYS_SQL = "SELECT DISTINCT * FROM specimen_changes"
 def quarantine_bad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write unusable changes, with a reason, to a quarantine table and return it.
 
-    Valid changes are written beside it, so a downstream apply step can proceed.
+    The valid changes come back from the same call as a lazy DataFrame, ready
+    for the apply step; they are not copied anywhere.
     """
-    valid, bad = ch.split_bad_changes(_changes(spark, data_dir))
-    valid, bad = ch.drop_replays(valid), ch.drop_replays(bad)
     ns = new_namespace(spark, "change_quarantine")
-    tb.replace_table(bad, ns, "quarantine")
-    tb.replace_table(valid, ns, "valid_changes")
+    ch.quarantine_changes(_changes(spark, data_dir), ns)
     return spark.table(tb.ident(ns, "quarantine")).select("change_id", "reason")
 
 
