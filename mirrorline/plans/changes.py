@@ -85,19 +85,23 @@ WHERE id IS NOT NULL GROUP BY id HAVING count(DISTINCT change_id) >= 2
 """
 
 
-def _apply(spark: SparkSession, data_dir: str, as_of: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """``(replica, quarantine)``.
+def _apply(spark: SparkSession, data_dir: str, as_of: str | None = None, namespace: str | None = None) -> DataFrame:
+    """The specimen replica after applying the change feed (up to ``as_of`` when given).
 
-    Valid and bad rows are split before replays are dropped, each side on its
-    own: the bad side is a pushed-down filter over a tiny share of the feed, so
-    the full feed is shuffled once, for the valid changes only.
+    Valid and bad rows are split before replays are dropped: the bad side is a
+    pushed-down filter over a tiny share of the feed (written to a quarantine
+    table when a ``namespace`` is given), so the full feed is shuffled once,
+    for the valid changes only.
     """
     snapshot = read_table(spark, data_dir, "specimen").select(*IMAGE_COLUMNS)
     changes = _changes(spark, data_dir)
     if as_of is not None:
         changes = changes.where(F.col("committed_at") <= utc_instant(as_of))
-    valid, bad = ch.split_bad_changes(changes)
-    return ch.apply_changes(snapshot, ch.drop_replays(valid)), ch.drop_replays(bad)
+    if namespace is not None:
+        valid = ch.quarantine_changes(changes, namespace)
+    else:
+        valid, _ = ch.split_bad_changes(changes)
+    return ch.apply_changes(snapshot, ch.drop_replays(valid))
 
 
 def apply_specimen_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +109,8 @@ def apply_specimen_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unusable rows go to a quarantine table in the same namespace.
     """
-    replica, bad = _apply(spark, data_dir)
     ns = new_namespace(spark, "specimen_replica")
-    tb.replace_table(bad, ns, "quarantine")
-    tb.replace_table(replica, ns, "specimen")
+    tb.replace_table(_apply(spark, data_dir, namespace=ns), ns, "specimen")
     return spark.table(tb.ident(ns, "specimen"))
 
 
@@ -129,8 +131,7 @@ APPLY_SPECIMEN_CHANGES_SQL = _APPLY_SQL_TEMPLATE.format(where="")
 
 def specimen_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica as it stood at 2025-07-01 00:00 UTC: snapshot plus changes committed by then."""
-    replica, _ = _apply(spark, data_dir, as_of=AS_OF)
-    return replica
+    return _apply(spark, data_dir, as_of=AS_OF)
 
 
 SPECIMEN_AS_OF_SQL = _APPLY_SQL_TEMPLATE.format(where=f"AND committed_at <= TIMESTAMPTZ '{AS_OF}+00'")
@@ -301,7 +302,7 @@ FROM src c JOIN specimen s ON s.id = c.id WHERE c.op IN ('I', 'U')
 def row_diff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys added, removed or changed between the specimen snapshot and the applied replica."""
     old = read_table(spark, data_dir, "specimen").select(*IMAGE_COLUMNS)
-    new, _ = _apply(spark, data_dir)
+    new = _apply(spark, data_dir)
     return diff_by_key(old, new, "id")
 
 
