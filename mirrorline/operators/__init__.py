@@ -1,0 +1,11 @@
+"""DataFrame-to-DataFrame building blocks.
+
+* ``tables``  - versioned replace, append, delete-all, namespace reset and listing
+* ``merge``   - upsert, update-only and create-or-merge by key
+* ``changes`` - change feeds: replays, quarantine, latest per key, apply, history
+* ``lookup``  - size-checked broadcast lookups and skew-aware joins
+* ``catalog`` - table discovery, key columns, schema drift, name collisions
+* ``profile`` - null and distinct counts, key candidates, value containment
+* ``graph``   - roots and depths of parent links
+* ``sync``    - high-water-mark sync and full reload
+"""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over change and result feeds (see ``changes``)."""
