@@ -368,3 +368,28 @@ SELECT batch_id, count(*) AS changes,
   min(committed_at) AS first_commit, max(committed_at) AS last_commit
 FROM c GROUP BY batch_id
 """
+
+
+def status_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours specimens spend in each status, from the versioned change history.
+
+    Each closed interval of the history (a change followed by a later change of
+    the same specimen) counts for the status its change set, with status text
+    trimmed and lower-cased; deletions and the still-open last interval are left out.
+    """
+    hist = specimen_history(spark, data_dir).where(~F.col("is_deleted") & F.col("valid_to").isNotNull())
+    hours = seconds_between("valid_from", "valid_to") / F.lit(3600.0)
+    return hist.groupBy(F.lower(F.trim(F.col("status"))).alias("status")).agg(
+        F.count(F.lit(1)).alias("intervals"),
+        F.avg(hours).alias("avg_hours"),
+        F.max(hours).alias("max_hours"),
+    )
+
+
+STATUS_DWELL_TIMES_SQL = f"""
+WITH h AS ({SPECIMEN_HISTORY_SQL})
+SELECT lower(trim(status)) AS status, count(*) AS intervals,
+  avg((epoch_us(valid_to) - epoch_us(valid_from)) / 3600e6) AS avg_hours,
+  max((epoch_us(valid_to) - epoch_us(valid_from)) / 3600e6) AS max_hours
+FROM h WHERE NOT is_deleted AND valid_to IS NOT NULL GROUP BY 1
+"""

@@ -41,6 +41,7 @@ CASES = [
     (results.result_flag_rates, results.RESULT_FLAG_RATES_SQL),
     (results.result_turnaround_by_analyte, results.RESULT_TURNAROUND_BY_ANALYTE_SQL),
     (changes.change_batch_summary, changes.CHANGE_BATCH_SUMMARY_SQL),
+    (changes.status_dwell_times, changes.STATUS_DWELL_TIMES_SQL),
     (settings.build_cluster_settings, settings.BUILD_CLUSTER_SETTINGS_SQL),
     (settings.patch_base_settings, settings.PATCH_BASE_SETTINGS_SQL),
     (settings.config_override_report, settings.CONFIG_OVERRIDE_REPORT_SQL),
