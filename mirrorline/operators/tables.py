@@ -35,6 +35,7 @@ def ident(namespace: str, name: str) -> str:
 
 
 def namespace_location(spark: SparkSession, namespace: str) -> str:
+    """Storage folder of a namespace, as the catalog records it."""
     rows = spark.sql(f"DESCRIBE NAMESPACE {_q(namespace)}").collect()
     info = {r[0]: r[1] for r in rows}
     return info["Location"].rstrip("/")
@@ -171,9 +172,12 @@ def row_count(spark: SparkSession, namespace: str, name: str) -> DataFrame:
 
 
 def drop_table(spark: SparkSession, namespace: str, name: str) -> None:
-    """Remove the public name; version folders stay on disk."""
+    """Remove the public name (and the catalog entry of a bucketed version); version folders stay on disk."""
+    version_table = current_version_table(spark, namespace, name)
     spark.sql(f"DROP VIEW IF EXISTS {ident(namespace, name)}")
     spark.sql(f"DROP TABLE IF EXISTS {ident(namespace, name)}")
+    if version_table:
+        spark.sql(f"DROP TABLE IF EXISTS {ident(namespace, version_table)}")
 
 
 def list_tables(spark: SparkSession, namespace: str) -> list[str]:

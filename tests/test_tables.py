@@ -137,3 +137,12 @@ def test_keyed_replica_merges_without_shuffling_the_replica(spark):
     tb.delete_all_rows(spark, ns, "r")
     assert spark.table(tb.ident(ns, "r")).count() == 0
     assert tb.bucket_columns(spark, ns, "r") == ["id"]
+
+
+def test_dropping_a_bucketed_table_removes_its_version_entry(spark):
+    from mirrorline.operators import merge
+
+    ns = new_namespace(spark, "t")
+    merge.create_or_merge(spark.range(10).select("id"), ns, "r", ["id"], buckets=2)
+    tb.drop_table(spark, ns, "r")
+    assert [t.name for t in spark.catalog.listTables(ns)] == []
