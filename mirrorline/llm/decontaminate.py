@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorline.llm.storage import map_batches, materialize, packed, quoted, unpacked
-from mirrorline.llm.text import LOWER, NOT_ALPHANUMERIC, Texts, Words, shingles, slices, split_words, texts_of
+from mirrorline.llm.text import LOWER, NOT_ALPHANUMERIC, Shingles, Texts, Words, runs, shingles, slices, split_words, texts_of
 from mirrorline.sources.files import read_table
 
 WINDOW_WORDS = 10
@@ -47,6 +47,8 @@ class WindowIndex:
         self._first_word = np.searchsorted(own_words.text, np.arange(len(self._windows)))
         self._parts = parts
         self.vocabulary = np.unique(parts.hash)
+        #: Lengths of the shingles; windows of fewer words are shingles of their own.
+        self.lengths = sorted({min(SHINGLE_WORDS, n) for n in self._sizes.values()})
 
     def select_rarest(self, counts: np.ndarray) -> dict[int, list[tuple[int, int, bytes, tuple[str, ...]]]]:
         """For each joined shingle the windows it stands for: (words before it, size, window, items)."""
@@ -70,22 +72,27 @@ def joined_words(texts: Texts, words: Words, first: int, end: int) -> bytes:
     return b" ".join(part[a - low : b - low] for a, b in zip(words.start[first:end].tolist(), words.end[first:end].tolist()))
 
 
+def _parts(words: Words, lengths: list[int]) -> Shingles:
+    found = [runs(words, n) for n in lengths] or [runs(words, SHINGLE_WORDS)]
+    return found[0] if len(found) == 1 else Shingles(*map(np.concatenate, zip(*found)))
+
+
 def _positions(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where ``values`` are in the sorted ``known``: their indices, and those of what they equal."""
     at = np.searchsorted(known, values)
     at[at == known.size] = 0
-    found = np.flatnonzero(known[at] == values)
+    found = np.flatnonzero(known[at] == values) if known.size else np.zeros(0, np.int64)
     return found, at[found]
 
 
-def _count_shingles(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+def _count_shingles(texts: DataFrame, vocabulary: np.ndarray, lengths: list[int]) -> np.ndarray:
     """How often each shingle of the vocabulary occurs in all documents."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shared.value.size, np.int64)
         for batch in slices(batches, "text"):
-            parts = shingles(split_words(texts_of(batch.column("text")), NOT_ALPHANUMERIC), SHINGLE_WORDS)
+            parts = _parts(split_words(texts_of(batch.column("text")), NOT_ALPHANUMERIC), lengths)
             totals += np.bincount(_positions(parts.hash, shared.value)[1], minlength=totals.size)
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["shingle", "n"])
@@ -99,7 +106,8 @@ def _count_shingles(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
 def _match_block(rows: DataFrame, items: list[tuple[str, str]], window_words: int) -> DataFrame:
     """Add n_words, the runs of words that lie in occurring windows, and the items these come from."""
     index = WindowIndex(items, window_words)
-    chosen = index.select_rarest(_count_shingles(rows, index.vocabulary))
+    chosen = index.select_rarest(_count_shingles(rows, index.vocabulary, index.lengths))
+    lengths = index.lengths
     shared = rows.sparkSession.sparkContext.broadcast((np.array(sorted(chosen), np.uint64), chosen))
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +118,7 @@ def _match_block(rows: DataFrame, items: list[tuple[str, str]], window_words: in
             bounds = np.searchsorted(words.text, np.arange(batch.num_rows + 1))
             found: dict[int, tuple[set[tuple[int, int]], set[str]]] = defaultdict(lambda: (set(), set()))
             if known.size:
-                parts = shingles(words, SHINGLE_WORDS)
+                parts = _parts(words, lengths)
                 for k in _positions(parts.hash, known)[0]:
                     text, word = int(parts.text[k]), int(parts.word[k])
                     for offset, size, window, names in windows[int(parts.hash[k])]:

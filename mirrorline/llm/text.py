@@ -125,23 +125,22 @@ def _hash_words(values: np.ndarray | None, letters: np.ndarray, lowered: np.ndar
     return mix(hashes)
 
 
+def runs(words: Words, size: int) -> Shingles:
+    """Every run of exactly ``size`` words within a text."""
+    last = max(words.hash.size - size + 1, 0)
+    first = np.flatnonzero(words.text[:last] == words.text[size - 1 :][:last])
+    return Shingles(words.text[first], first, _hash_run(words.hash, first, size))
+
+
 def shingles(words: Words, width: int) -> Shingles:
     """Every run of ``width`` words within a text; a text of fewer words, but not none, is one shingle."""
-    count = words.hash.size
-    if count == 0:
-        return Shingles(words.text, words.text, words.hash)
-    first = np.flatnonzero(np.concatenate(([True], words.text[1:] != words.text[:-1])))
-    length = np.diff(np.concatenate((first, [count])))
-    found = []
-    if count >= width:
-        full = np.flatnonzero(words.text[: count - width + 1] == words.text[width - 1 :])
-        found.append((full, _hash_run(words.hash, full, width)))
+    found = [runs(words, width)]
+    first = np.flatnonzero(np.diff(words.text, prepend=-1))
+    length = np.diff(first, append=words.text.size)
     for size in range(1, width):
         short = first[length == size]
-        if short.size:
-            found.append((short, _hash_run(words.hash, short, size)))
-    word = np.concatenate([w for w, _ in found])
-    return Shingles(words.text[word], word, np.concatenate([h for _, h in found]))
+        found.append(Shingles(words.text[short], short, _hash_run(words.hash, short, size)))
+    return Shingles(*map(np.concatenate, zip(*found)))
 
 
 def _hash_run(hashes: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
