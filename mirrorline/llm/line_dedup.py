@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirrorline.llm.joins import join_counted
 from mirrorline.llm.storage import map_batches, materialize, packed, quoted, send_library, unpacked
 from mirrorline.llm.text import LOWER, WHITESPACE, mix, slices
 from mirrorline.sources.files import read_table
@@ -245,7 +246,8 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, key: str = "doc_id",
     becomes empty.  All rows and other columns stay; n_lines and n_dropped replace columns of these names.
     """
     repeated = index.counts.where(F.col("n_docs") >= index.min_docs)
-    drops = _maybe_repeated(index).join(repeated, "key").where("doc != keeper")
+    candidates = materialize(_maybe_repeated(index), "line-candidates")
+    drops = join_counted(candidates, repeated, "key", "n_docs").where("doc != keeper")
     drops = drops.distinct().groupBy("doc").agg(F.collect_list("key").alias("drops"))
     kept = [c for c in docs.columns if c not in (text, "n_lines", "n_dropped")]
     rows = docs.select(packed(kept), F.col(quoted(key)).cast("long").alias("_doc"), F.coalesce(F.col(quoted(text)), F.lit("")).cast("binary").alias("text"))
