@@ -21,7 +21,7 @@ from mirrorline.operators.lookup import skew_aware_join
 from mirrorline.workspace import cut_lineage
 
 
-def resolve_roots(nodes: DataFrame, node: str = "id", parent: str = "parent_id", max_rounds: int = 64) -> DataFrame:
+def resolve_roots(nodes: DataFrame, node: str = "id", parent: str = "parent_id") -> DataFrame:
     """``(node, root_id, depth)`` for every row of ``nodes`` (node ids must be unique).
 
     A node is a root when its parent is null or names no node.  Nodes on a cycle,
@@ -43,9 +43,7 @@ def resolve_roots(nodes: DataFrame, node: str = "id", parent: str = "parent_id",
         )
     )
     pending = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         target = state.select(
             F.col("n").alias("_tn"), F.col("a").alias("_ta"), F.col("d").alias("_td"), F.col("done").alias("_tdone")
         )

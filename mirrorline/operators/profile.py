@@ -42,6 +42,8 @@ def sketchable(c: Column, dtype: T.DataType) -> Column:
 def sketch_distinct(df: DataFrame, name: str) -> Column:
     """Estimated distinct non-null values of one column, as an aggregate expression."""
     c = sketchable(F.col(_q(name)), df.schema[name].dataType)
+    if isinstance(df.schema[name].dataType, T.StringType):
+        c = F.concat(F.lit("="), c)  # the sketch leaves out empty strings
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_K))
 
 

@@ -14,6 +14,8 @@ catalog table (named ``<name>__version_<id>``, hidden from listings) written
 with ``bucketBy``, and merges into it shuffle only the incoming rows.
 
 The scheme assumes one writer per table at a time.  It is not a transaction log.
+The public name is a view, so SQL that writes to it (``INSERT INTO``, ``TRUNCATE``) is
+refused; use the functions here instead.
 """
 
 from __future__ import annotations
@@ -59,6 +61,7 @@ def replace_table(
     name: str,
     bucket_by: Sequence[str] | None = None,
     buckets: int | None = None,
+    in_place: bool = False,
 ) -> str:
     """Create ``namespace.name`` from ``df``, or replace its schema and rows.
 
@@ -67,7 +70,9 @@ def replace_table(
 
     With ``bucket_by`` the version is stored as a table bucketed by those
     columns (``buckets`` buckets, default ``spark.sql.shuffle.partitions``), so
-    later joins and merges on those keys read it without shuffling it.
+    later joins and merges on those keys read it without shuffling it.  Pass
+    ``in_place`` for rows that lie by these buckets already, as after a merge into a
+    bucketed table; they are then written without another shuffle.
     """
     spark = df.sparkSession
     version = uuid.uuid4().hex
@@ -80,9 +85,9 @@ def replace_table(
     table = f"{name}{VERSION_MARK}{version}"
     keys = list(bucket_by)
     # Hash-partitioning on the bucket keys first gives one file per bucket.
+    clustered = df if in_place else df.repartition(n, *[F.col(_q(k)) for k in keys])
     (
-        df.repartition(n, *[F.col(_q(k)) for k in keys])
-        .write.format("parquet")
+        clustered.write.format("parquet")
         .bucketBy(n, *keys)
         .option("path", path)
         .saveAsTable(ident(namespace, table))
@@ -114,6 +119,14 @@ def bucket_columns(spark: SparkSession, namespace: str, name: str) -> list[str]
     return [c.strip().strip("`") for c in text.strip("[]").split(",")] if text else None
 
 
+def bucket_count(spark: SparkSession, namespace: str, name: str, keys: Sequence[str]) -> int | None:
+    """Number of buckets if the table's current version is bucketed by ``keys``, else None."""
+    if bucket_columns(spark, namespace, name) != list(keys):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {ident(namespace, current_version_table(spark, namespace, name))}").collect()
+    return int({r[0]: r[1] for r in rows}["Num Buckets"])
+
+
 def stage(df: DataFrame, namespace: str, label: str) -> DataFrame:
     """Write ``df`` once to a staging folder of the namespace and return a DataFrame over the files.
 
@@ -139,15 +152,7 @@ def append_rows(df: DataFrame, namespace: str, name: str) -> None:
     target's types.
     """
     spark = df.sparkSession
-    target = spark.table(ident(namespace, name))
-    if len(df.columns) != len(target.columns):
-        raise ValueError(
-            f"append to {namespace}.{name}: {len(df.columns)} columns given, "
-            f"{len(target.columns)} expected"
-        )
-    aligned = df.select(
-        [df[df.columns[i]].cast(f.dataType).alias(f.name) for i, f in enumerate(target.schema.fields)]
-    )
+    aligned = align_rows(df, namespace, name)
     table = current_version_table(spark, namespace, name)
     if table is not None:
         aligned.write.insertInto(ident(namespace, table))
@@ -160,6 +165,15 @@ def append_rows(df: DataFrame, namespace: str, name: str) -> None:
     spark.catalog.refreshByPath(path)
 
 
+def align_rows(df: DataFrame, namespace: str, name: str) -> DataFrame:
+    """``df`` with the column names and types of ``namespace.name``, matched by position."""
+    fields = df.sparkSession.table(ident(namespace, name)).schema.fields
+    if len(df.columns) != len(fields):
+        raise ValueError(f"append to {namespace}.{name}: {len(df.columns)} columns given, {len(fields)} expected")
+    numbered = df.toDF(*[f"c{i}" for i in range(len(fields))])
+    return numbered.select([F.col(f"c{i}").cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
+
+
 def delete_all_rows(spark: SparkSession, namespace: str, name: str) -> None:
     """Remove every row of ``namespace.name`` and keep the table with its schema."""
     current = spark.table(ident(namespace, name))

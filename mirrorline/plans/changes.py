@@ -88,7 +88,7 @@ WHERE id IS NOT NULL GROUP BY id HAVING count(DISTINCT change_id) >= 2
 def _apply(spark: SparkSession, data_dir: str, as_of: str | None = None, namespace: str | None = None) -> DataFrame:
     """The specimen replica after applying the change feed (up to ``as_of`` when given).
 
-    Valid and bad rows are split before replays are dropped: the bad side is a
+    Replays are identical rows, so taking the latest change per id drops them too.  The bad side is a
     pushed-down filter over a tiny share of the feed (written to a quarantine
     table when a ``namespace`` is given), so the full feed is shuffled once,
     for the valid changes only.
@@ -101,7 +101,7 @@ def _apply(spark: SparkSession, data_dir: str, as_of: str | None = None, namespa
         valid = ch.quarantine_changes(changes, namespace)
     else:
         valid, _ = ch.split_bad_changes(changes)
-    return ch.apply_changes(snapshot, ch.drop_replays(valid))
+    return ch.apply_changes(snapshot, valid)
 
 
 def apply_specimen_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -187,14 +187,15 @@ def parallel_read_bounds(spark: SparkSession, data_dir: str, parts: int = 8) ->
     s = _specimen(spark, data_dir).select("id")
     bounds = s.agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
     lo = bounds.select("lo").scalar()
-    stride = F.ceil((bounds.select("hi").scalar() - lo + F.lit(1)) / F.lit(parts)).cast("bigint")
+    # Whole-number division: 64-bit ids are not exact as doubles.
+    stride = F.call_function("div", bounds.select("hi").scalar() - lo + F.lit(parts), F.lit(parts).cast("bigint"))
     ranges = spark.range(parts).select(F.col("id").cast("int").alias("range_no"))
     ranges = ranges.select(
         "range_no",
         (lo + F.col("range_no") * stride).alias("lower"),
         (lo + (F.col("range_no") + 1) * stride).alias("upper"),
     )
-    counts = s.groupBy(F.floor((F.col("id") - lo) / stride).cast("int").alias("range_no")).agg(
+    counts = s.groupBy(F.call_function("div", F.col("id") - lo, stride).cast("int").alias("range_no")).agg(
         F.count(F.lit(1)).alias("rows")
     )
     joined = ranges.join(counts, "range_no", "left")

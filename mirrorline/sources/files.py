@@ -15,16 +15,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_partitioned(
-    df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists", files_per_folder: int = 8
+    df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists"
 ) -> None:
     """Write ``df`` as Parquet with one folder per value of the ``by`` columns.
 
-    Rows are clustered by the partition columns plus a hash salt of the whole
-    row, so each task writes few folders, and a folder holding a large share of
-    the rows is still written by up to ``files_per_folder`` tasks instead of one.
+    Rows are clustered by the partition columns, so each task writes few folders.  Spark
+    splits what is large for one task, so a folder that holds most of the rows is
+    written by as many tasks as its size needs.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_folder))
-    clustered = df.repartition(*[F.col(c) for c in by], salt)
+    clustered = df.hint("rebalance", *[F.col(c) for c in by])
     clustered.write.mode(mode).partitionBy(*by).parquet(path)
 
 

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -266,8 +267,8 @@ class ReplicaApplier:
         rows = spark.read.parquet(self._base_path(spark, generation)).select(*self._state_columns)
         try:
             deltas = spark.read.parquet(self._delta_path(spark, generation)).select(*self._state_columns)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+        except AnalysisException as exc:
+            if not _is_missing(exc):
                 raise
             return rows
         return rows.unionByName(deltas)
@@ -288,7 +289,10 @@ class ReplicaApplier:
         has_delta = True
         try:
             spark.read.parquet(delta).limit(0).collect()
-        except Exception:
+        except AnalysisException as exc:
+            # Only a generation without deltas may do without them; any other fault stops the batch.
+            if not _is_missing(exc):
+                raise
             has_delta = False
         union = f"SELECT {', '.join(cols)} FROM parquet.`{base}`"
         if has_delta:
@@ -308,6 +312,10 @@ class ReplicaApplier:
         )
 
 
+def _is_missing(exc: AnalysisException) -> bool:
+    return exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def start_replica_apply(
     stream: DataFrame, applier: ReplicaApplier, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
