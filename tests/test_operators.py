@@ -9,7 +9,13 @@ from mirrorline.functions.json import is_json_object, json_field
 from mirrorline.operators import changes as ch
 from mirrorline.operators import merge
 from mirrorline.operators.graph import resolve_roots
-from mirrorline.operators.lookup import LookupMissError, lookup_enrich, skew_aware_left_join
+from mirrorline.operators.lookup import (
+    LookupMissError,
+    bounded_broadcast,
+    hot_keys,
+    lookup_enrich,
+    skew_aware_join,
+)
 
 KV = "id int, v string"
 
@@ -128,12 +134,26 @@ def test_lookup_enrich_null_and_error_policies(spark):
         lookup_enrich(facts, dim, "site_id", ["region"], on_missing="error")
 
 
-def test_skew_aware_join_equals_plain_join(spark):
-    facts = spark.createDataFrame([(i, 1 if i % 3 else i % 7) for i in range(3000)] + [(9999, None)], "rid int, sid int")
-    ents = spark.createDataFrame([(i, f"e{i}") for i in range(5)], "eid int, label string")
-    plain = facts.join(ents, facts["sid"] == ents["eid"], "left")
-    skewed = skew_aware_left_join(facts, ents, "sid", "eid")
-    assert bag(plain) == bag(skewed)
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("hot", [None, [], [1, 6]])
+def test_skew_aware_join_equals_plain_join(spark, how, hot):
+    facts = spark.createDataFrame([(i, 1 if i % 3 else i % 7) for i in range(3000)] + [(9999, None)] * 2, "rid int, sid int")
+    ents = spark.createDataFrame([(i, f"e{i}") for i in range(5)] + [(None, "none")], "eid int, label string")
+    plain = facts.join(ents, facts["sid"] == ents["eid"], how)
+    assert bag(plain) == bag(skew_aware_join(facts, ents, "sid", "eid", how, hot=hot))
+
+
+def test_hot_keys_are_found_from_a_sample(spark):
+    facts = spark.createDataFrame([(1 if i % 3 else i,) for i in range(3000)] + [(None,)] * 900, "sid int")
+    assert hot_keys(facts, "sid", share=0.05, fraction=1.0) == [1]
+    assert hot_keys(facts.limit(0), "sid") == []
+
+
+def test_broadcast_side_is_measured_by_its_texts(spark):
+    # Few rows, but long texts: too large for the byte limit.
+    dim = spark.createDataFrame([(i, "x" * 10_000) for i in range(20)], "k int, v string")
+    assert bounded_broadcast(dim, max_bytes=100_000) is dim
+    assert bounded_broadcast(dim, max_bytes=1_000_000) is not dim
 
 
 def test_name_functions(spark):

@@ -33,7 +33,7 @@ def test_site_lookup_is_broadcast(spark, sf_dir):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
-def test_hot_control_specimen_is_joined_map_side(spark, sf_dir):
+def test_skew_aware_join_reads_each_table_once(spark, sf_dir):
     from pyspark.sql import functions as F
 
     from mirrorline.operators.lookup import skew_aware_join
@@ -41,8 +41,8 @@ def test_hot_control_specimen_is_joined_map_side(spark, sf_dir):
 
     facts = read_table(spark, sf_dir, "assay_result").select("result_id", "specimen_id")
     ents = read_table(spark, sf_dir, "specimen").select(F.col("id").alias("_sid"), "site_id")
-    text = plan_text(skew_aware_join(facts, ents, "specimen_id", "_sid", hot=[1]))
-    assert "BroadcastHashJoin" in text
+    joined = skew_aware_join(facts, ents, "specimen_id", "_sid", hot=[1])
+    assert plan_text(joined).count("FileScan parquet") == 2
 
 
 JOBS = [
