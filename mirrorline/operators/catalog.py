@@ -100,3 +100,28 @@ def type_mapping(columns: DataFrame) -> DataFrame:
     return latest_capture(columns).select(
         "table_oid", "column_name", "data_type", postgres_to_spark_type("data_type").alias("spark_type")
     )
+
+
+def replica_faults(replica_columns: DataFrame, source_columns: DataFrame) -> DataFrame:
+    """Columns in which a replica departs from what its source's latest capture implies.
+
+    A column only the source has is ``missing``, one only the replica has is
+    ``extra``, and one whose type is not the implied one is ``retyped``; source types
+    without a known Spark type are not judged.  Relations without a replica are left out.
+    """
+    key = ["table_oid", "column_name"]
+    replica = replica_columns.select(*key, F.col("data_type").alias("replica_type")).dropDuplicates(key)
+    source = type_mapping(source_columns).dropDuplicates(key).join(
+        replica.select("table_oid").distinct(), "table_oid", "left_semi"
+    )
+    both = source.select(*key, F.lit(True).alias("_in_source"), F.col("spark_type").alias("implied_type")).join(
+        replica.withColumn("_in_replica", F.lit(True)), key, "full"
+    )
+    fault = (
+        F.when(F.col("_in_replica").isNull(), F.lit("missing"))
+        .when(F.col("_in_source").isNull(), F.lit("extra"))
+        .when(F.col("implied_type") != F.col("replica_type"), F.lit("retyped"))
+    )
+    return both.withColumn("fault", fault).where(F.col("fault").isNotNull()).select(
+        *key, "fault", "implied_type", "replica_type"
+    )

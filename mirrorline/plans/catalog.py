@@ -170,6 +170,23 @@ WHERE captured_at = (SELECT max(captured_at) FROM source_columns m WHERE m.table
 """
 
 
+def replica_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replica columns that are missing, extra or of another type than the source's catalog implies."""
+    return cat.replica_faults(read_table(spark, data_dir, "replica_columns"), read_table(spark, data_dir, "source_columns"))
+
+
+REPLICA_SCHEMA_CHECK_SQL = f"""
+WITH s AS (SELECT DISTINCT table_oid, column_name, spark_type FROM ({SOURCE_TYPE_MAPPING_SQL})
+           WHERE table_oid IN (SELECT table_oid FROM replica_columns)),
+r AS (SELECT DISTINCT table_oid, column_name, data_type FROM replica_columns)
+SELECT coalesce(s.table_oid, r.table_oid) AS table_oid, coalesce(s.column_name, r.column_name) AS column_name,
+       CASE WHEN r.table_oid IS NULL THEN 'missing' WHEN s.table_oid IS NULL THEN 'extra' ELSE 'retyped' END AS fault,
+       s.spark_type AS implied_type, r.data_type AS replica_type
+FROM s FULL JOIN r ON s.table_oid = r.table_oid AND s.column_name = r.column_name
+WHERE r.table_oid IS NULL OR s.table_oid IS NULL OR s.spark_type <> r.data_type
+"""
+
+
 def derive_labelled_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """``table_type:table_name`` labels: an expression of columns and literals under an alias."""
     t = read_table(spark, data_dir, "source_tables")

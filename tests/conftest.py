@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "site", "specimen", "specimen_changes", "assay_result", "source_tables",
-    "source_columns", "cluster_config", "instance_listing",
+    "source_columns", "replica_columns", "cluster_config", "instance_listing",
 ]
 
 

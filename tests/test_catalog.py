@@ -14,6 +14,7 @@ CASES = [
     (jobs.schema_drift_report, jobs.SCHEMA_DRIFT_REPORT_SQL),
     (jobs.target_name_collisions, jobs.TARGET_NAME_COLLISIONS_SQL),
     (jobs.derive_labelled_column, jobs.DERIVE_LABELLED_COLUMN_SQL),
+    (jobs.replica_schema_check, jobs.REPLICA_SCHEMA_CHECK_SQL),
     (jobs.filter_like_patterns, jobs.FILTER_LIKE_PATTERNS_SQL),
     (jobs.strip_schema_qualifier, jobs.STRIP_SCHEMA_QUALIFIER_SQL),
 ]

@@ -41,6 +41,8 @@ CASES = [
     (results.result_flag_rates, results.RESULT_FLAG_RATES_SQL),
     (results.result_turnaround_by_analyte, results.RESULT_TURNAROUND_BY_ANALYTE_SQL),
     (results.site_result_volume_by_day, results.SITE_RESULT_VOLUME_BY_DAY_SQL),
+    (results.hold_results_of_failed_controls, results.HOLD_RESULTS_OF_FAILED_CONTROLS_SQL),
+    (results.results_at_specimen_version, results.RESULTS_AT_SPECIMEN_VERSION_SQL),
     (results.result_corrections, results.RESULT_CORRECTIONS_SQL),
     (changes.change_batch_summary, changes.CHANGE_BATCH_SUMMARY_SQL),
     (changes.status_dwell_times, changes.STATUS_DWELL_TIMES_SQL),
