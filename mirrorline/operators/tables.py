@@ -21,7 +21,7 @@ refused; use the functions here instead.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +75,12 @@ def replace_table(
     bucketed table; they are then written without another shuffle.
     """
     spark = df.sparkSession
-    version = uuid.uuid4().hex
-    path = f"{namespace_location(spark, namespace)}/_versions/{_folder(name)}/{version}"
     if not bucket_by:
-        df.write.mode("errorifexists").parquet(path)
-        _publish(spark, namespace, name, path)
+        path = write_version(df, namespace, name)
+        publish_versions(spark, namespace, {name: path})
         return path
+    version = uuid.uuid4().hex
+    path = f"{namespace_location(spark, namespace)}/_versions/{_folder(name)}/{version}"
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = f"{name}{VERSION_MARK}{version}"
     keys = list(bucket_by)
@@ -100,6 +100,41 @@ def replace_table(
     return path
 
 
+def write_version(df: DataFrame, namespace: str, name: str) -> str:
+    """Write ``df`` as a new version of ``namespace.name`` without publishing it; return its folder."""
+    path = f"{namespace_location(df.sparkSession, namespace)}/_versions/{_folder(name)}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def publish_versions(spark: SparkSession, namespace: str, paths: Mapping[str, str]) -> None:
+    """Point each table name at its written version folder: all names, or none if one fails.
+
+    Only catalog entries change, one right after the other.  If one cannot be
+    changed, those changed before it are put back.
+    """
+    before = {}
+    try:
+        for name, path in paths.items():
+            known = table_exists(spark, namespace, name)
+            before[name] = (
+                (current_version_path(spark, namespace, name), current_version_table(spark, namespace, name))
+                if known else None
+            )
+            _publish(spark, namespace, name, path)
+    except Exception:
+        for name, old in before.items():
+            if old is None:
+                spark.sql(f"DROP VIEW IF EXISTS {ident(namespace, name)}")
+            elif old[0] is not None:
+                _publish(spark, namespace, name, *old)
+        raise
+    for old in before.values():
+        if old is not None and old[1]:
+            # Only the catalog entry of the superseded bucketed version goes; its files stay.
+            spark.sql(f"DROP TABLE IF EXISTS {ident(namespace, old[1])}")
+
+
 def current_version_table(spark: SparkSession, namespace: str, name: str) -> str | None:
     """Catalog table holding the current (bucketed) version, if the table was written bucketed."""
     if not table_exists(spark, namespace, name):
