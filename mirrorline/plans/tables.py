@@ -86,7 +86,7 @@ def saved_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     any later session attached to that catalog reads it by name.
     """
     ns = new_namespace(spark, "saved_tables")
-    tb.replace_table(read_table(spark, data_dir, "site"), ns, "site")
+    read_table(spark, data_dir, "site").write.format("parquet").saveAsTable(tb.ident(ns, "site"))
     reader = spark.newSession()
     return reader.table(tb.ident(ns, "site"))
 

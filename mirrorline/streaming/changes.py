@@ -8,23 +8,26 @@ together, and sinks are either Spark's exactly-once file sink or a
 * :func:`start_dedupe` passes each change on once.  Instead of keeping every
   change id in streaming state (which grows without bound) or expiring it with
   a watermark (which would drop rows arriving later than the watermark), each
-  batch is checked against the sink itself, pruned to the commit months
-  the batch touches.
+  batch is checked against the sink itself, of which it opens only the commit
+  days it touches.
 * :func:`start_hourly_counts` counts distinct changes per op in hourly windows
   and emits each window once the watermark closes it; at the end of a bounded
   input, :func:`hourly_counts` adds the windows still open, read from the
-  query's state store.
+  query's state store.  The state holds every change id within the watermark, so
+  large feeds need the RocksDB state store.
 * :func:`start_results_append` appends a results feed to a table, exactly once.
 * :func:`start_replica_apply` keeps a keyed replica current.  Each micro-batch
   is compacted to the latest change per key and appended as a versioned delta;
   the replica is the greatest ``(committed_at, change_id)`` per key over a base
-  and its deltas, with deletions kept as tombstones, and the deltas are folded
-  into a new base every few batches.  Replays and late arrivals lose to newer
-  versions, and re-running a batch after a failure yields the same files.
+  and its deltas, with deletions kept as tombstones.  A batch never rewrites the
+  base; :meth:`ReplicaApplier.compact` does, when the replica's owner schedules it.
+  Replays and late arrivals lose to newer versions, and re-running a batch after a
+  failure yields the same files.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -33,14 +36,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from mirrorline.functions.time import utc_month
+from mirrorline.functions.time import utc_date
 from mirrorline.operators import tables as tb
 from mirrorline.operators.changes import DEFAULT_ORDER, latest_per_key, split_bad_changes
 
 DEFAULT_WATERMARK = "7 days"
 # Partition columns of the deduplicated sink.
-COMMIT_MONTH = "_commit_month"
+COMMIT_DAY = "_commit_day"
 STREAM_BATCH = "_stream_batch"
+# Folder name that Spark gives to a null partition value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
@@ -69,12 +74,12 @@ def publish_sink(spark: SparkSession, sink_path: str, namespace: str, name: str)
 class DedupeWriter:
     """``foreachBatch`` writer that appends each change to a sink only if it is not there yet.
 
-    The sink is partitioned by UTC commit month and by batch id.  A batch is
+    The sink is partitioned by UTC commit day and by batch id.  A batch is
     deduplicated within itself, then anti-joined with the sink rows of just the
-    commit months it touches (partition pruning), so late replays are caught no
-    matter how late they arrive and no row is ever dropped for lateness.  Each
-    batch overwrites only its own ``batch_id`` partitions, so re-running a batch
-    after a failure writes the same rows again instead of adding copies.
+    commit days it touches, so late replays are caught no matter how late they
+    arrive and no row is ever dropped for lateness.  Folders of other days are neither
+    listed nor read.  Each batch overwrites only its own ``batch_id`` partitions, so
+    re-running a batch after a failure writes the same rows again instead of adding copies.
     """
 
     def __init__(self, sink_path: str, change_id: str = "change_id", event_time: str = "committed_at"):
@@ -85,34 +90,35 @@ class DedupeWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         columns = batch.columns
-        fresh = batch.dropDuplicates([self.change_id]).withColumn(COMMIT_MONTH, utc_month(self.event_time))
-        months = [r[0] for r in fresh.select(COMMIT_MONTH).distinct().collect()]
-        seen = self._existing(spark, months, batch_id)
+        fresh = batch.dropDuplicates([self.change_id]).withColumn(COMMIT_DAY, utc_date(self.event_time))
+        days = [r[0] for r in batch.select(utc_date(self.event_time)).distinct().collect()]
+        seen = self._existing(spark, days, batch_id)
         if seen is not None:
             fresh = fresh.join(seen, self.change_id, "left_anti")
         (
-            fresh.select(*columns, COMMIT_MONTH, F.lit(batch_id).alias(STREAM_BATCH))
+            fresh.select(*columns, COMMIT_DAY, F.lit(batch_id).alias(STREAM_BATCH))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(COMMIT_MONTH, STREAM_BATCH)
+            .partitionBy(COMMIT_DAY, STREAM_BATCH)
             .parquet(self.sink_path)
         )
 
-    def _existing(self, spark: SparkSession, months: list, batch_id: int) -> DataFrame | None:
-        if not months:
+    def _existing(self, spark: SparkSession, days: list, batch_id: int) -> DataFrame | None:
+        if not days:
             return None
+        folders = ",".join(sorted(NULL_FOLDER if d is None else d.isoformat() for d in days))
         try:
-            sink = spark.read.parquet(self.sink_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            sink = spark.read.option("basePath", self.sink_path).parquet(f"{self.sink_path}/{COMMIT_DAY}={{{folders}}}")
+        except AnalysisException as exc:
+            if _is_missing(exc):
                 return None
             raise
-        return sink.where(F.col(COMMIT_MONTH).isin(months) & (F.col(STREAM_BATCH) != batch_id)).select(self.change_id)
+        return sink.where(F.col(STREAM_BATCH) != batch_id).select(self.change_id)
 
 
 def read_deduped(spark: SparkSession, sink_path: str) -> DataFrame:
     """The changes a :class:`DedupeWriter` has passed on, without its partition columns."""
-    return spark.read.parquet(sink_path).drop(COMMIT_MONTH, STREAM_BATCH)
+    return spark.read.parquet(sink_path).drop(COMMIT_DAY, STREAM_BATCH)
 
 
 def start_dedupe(
@@ -186,11 +192,13 @@ class ReplicaApplier:
     arriving after a delete cannot bring the key back).  A micro-batch is
     compacted to its latest change per key and *appended* as a delta, so the
     work per batch follows the batch size, not the replica size.  The replica
-    is the greatest version per key over the current base and its deltas; every
-    ``compact_every`` batches those are folded into a new base.  All writes of
-    a batch go to folders named by its batch id, so re-running a batch after a
+    is the greatest version per key over the current base and the deltas since.
+    Deltas go to folders named by batch id, so re-running a batch after a
     failure rewrites the same files.
 
+    Reading slows as deltas pile up.  Call :meth:`compact` now and then, from any
+    session and also while the stream runs, to fold them into a new base.
+
     ``namespace.<name>__state`` shows the resolved rows with versions and
     tombstones; ``namespace.<name>`` the live rows.  Quarantined rows are
     written per batch under the namespace's ``_quarantine`` folder.
@@ -205,7 +213,6 @@ class ReplicaApplier:
         key: str = "id",
         op: str = "op",
         order: Sequence[str] = DEFAULT_ORDER,
-        compact_every: int = 10,
     ):
         self.namespace = namespace
         self.name = name
@@ -213,7 +220,6 @@ class ReplicaApplier:
         self.key = key
         self.op = op
         self.order = list(order)
-        self.compact_every = max(1, compact_every)
         self.version_type = T.StructType([T.StructField(c, change_schema[c].dataType) for c in self.order])
 
     @property
@@ -227,19 +233,17 @@ class ReplicaApplier:
             return
         version = F.lit(None).cast(self.version_type)
         base = snapshot.select(*self.columns).withColumn("_version", version).withColumn("_deleted", F.lit(False))
-        base.write.mode("overwrite").parquet(self._base_path(spark, 0))
-        self._publish(spark, 0)
+        self._add_base(base, through=-1)
+        # An empty delta, so that the published view always finds the folder.
+        self._write_delta(base.limit(0), batch_id=-1)
+        self._publish(spark)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         valid, bad = split_bad_changes(batch, key=self.key, op=self.op)
-        ns_dir = tb.namespace_location(spark, self.namespace)
+        ns_dir = tb.namespace_location(batch.sparkSession, self.namespace)
         bad.dropDuplicates(["change_id"]).write.mode("overwrite").parquet(
             f"{ns_dir}/_quarantine/{self.name}/batch={batch_id}"
         )
-        generation = batch_id // self.compact_every
-        if generation > 0 and batch_id % self.compact_every == 0:
-            self._resolve(spark, generation - 1).write.mode("overwrite").parquet(self._base_path(spark, generation))
         # Replays are identical rows; compaction keeps one row per key either way.
         latest = latest_per_key(valid.select(self.op, *self.order, *self.columns), [self.key], self.order)
         delta = latest.select(
@@ -247,8 +251,23 @@ class ReplicaApplier:
             F.struct(*self.order).alias("_version"),
             (F.col(self.op) == F.lit("D")).alias("_deleted"),
         )
-        delta.write.mode("overwrite").parquet(f"{self._delta_path(spark, generation)}/batch={batch_id}")
-        self._publish(spark, generation)
+        # The published view reads the folder of deltas, so it shows this one from here on.
+        self._write_delta(delta, batch_id)
+
+    def compact(self, spark: SparkSession) -> int:
+        """Fold the deltas into a new base; return the id of the last batch it covers.
+
+        The newest delta is left out, since its batch may still be running or be run
+        again after a failure.  Older files stay, for readers that still use them.
+        """
+        _, through = self._current_base(spark)
+        newest = spark.read.parquet(f"{self._root(spark)}/delta").agg(F.max("batch")).collect()[0][0]
+        last = through if newest is None else max(through, int(newest) - 1)
+        if last > through:
+            rows = spark.sql(self._resolved_sql(spark, up_to=last)).select(*self._state_columns)
+            self._add_base(rows, through=last)
+            self._publish(spark)
+        return last
 
     @property
     def _state_columns(self) -> list[str]:
@@ -257,58 +276,47 @@ class ReplicaApplier:
     def _root(self, spark: SparkSession) -> str:
         return f"{tb.namespace_location(spark, self.namespace)}/_state/{self.name}"
 
-    def _base_path(self, spark: SparkSession, generation: int) -> str:
-        return f"{self._root(spark)}/base/generation={generation:08d}"
-
-    def _delta_path(self, spark: SparkSession, generation: int) -> str:
-        return f"{self._root(spark)}/delta/generation={generation:08d}"
-
-    def _sources(self, spark: SparkSession, generation: int) -> DataFrame:
-        rows = spark.read.parquet(self._base_path(spark, generation)).select(*self._state_columns)
-        try:
-            deltas = spark.read.parquet(self._delta_path(spark, generation)).select(*self._state_columns)
-        except AnalysisException as exc:
-            if not _is_missing(exc):
-                raise
-            return rows
-        return rows.unionByName(deltas)
-
-    def _resolve(self, spark: SparkSession, generation: int) -> DataFrame:
-        """Greatest version per key over a generation's base and deltas (base rows have no version)."""
-        rest = [c for c in self._state_columns if c != self.key and c != "_version"]
-        packed = F.struct(F.col("_version"), *[F.col(c) for c in rest])
-        grouped = self._sources(spark, generation).groupBy(self.key).agg(F.max(packed).alias("_m"))
-        return grouped.select(
-            *[F.col(self.key) if c == self.key else F.col(f"_m.{c}").alias(c) for c in self._state_columns]
+    def _write_delta(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self._root(rows.sparkSession)}/delta/batch={batch_id}")
+
+    def _add_base(self, rows: DataFrame, through: int) -> None:
+        """Write a base, and only then note it as complete."""
+        spark = rows.sparkSession
+        path = f"{self._root(spark)}/base/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        note = spark.createDataFrame([(through, path)], "through bigint, path string")
+        note.coalesce(1).write.mode("append").parquet(f"{self._root(spark)}/bases")
+
+    def _current_base(self, spark: SparkSession) -> tuple[str, int]:
+        """Folder of the newest complete base and the last batch it covers."""
+        notes = spark.read.parquet(f"{self._root(spark)}/bases")
+        row = notes.orderBy(F.desc("through"), "path").limit(1).collect()[0]
+        return row["path"], row["through"]
+
+    def _resolved_sql(self, spark: SparkSession, up_to: int | None = None) -> str:
+        """Query for the greatest version per key over the base and later deltas (base rows have no version)."""
+        base, through = self._current_base(spark)
+        cols = ", ".join(f"`{c}`" for c in self._state_columns)
+        until = "" if up_to is None else f" AND batch <= {up_to}"
+        union = (
+            f"SELECT {cols} FROM parquet.`{base}` UNION ALL "
+            f"SELECT {cols} FROM parquet.`{self._root(spark)}/delta` WHERE batch > {through}{until}"
         )
-
-    def _publish(self, spark: SparkSession, generation: int) -> None:
-        base = self._base_path(spark, generation)
-        delta = self._delta_path(spark, generation)
-        cols = [f"`{c}`" for c in self._state_columns]
-        has_delta = True
-        try:
-            spark.read.parquet(delta).limit(0).collect()
-        except AnalysisException as exc:
-            # Only a generation without deltas may do without them; any other fault stops the batch.
-            if not _is_missing(exc):
-                raise
-            has_delta = False
-        union = f"SELECT {', '.join(cols)} FROM parquet.`{base}`"
-        if has_delta:
-            union += f" UNION ALL SELECT {', '.join(cols)} FROM parquet.`{delta}`"
         rest = [c for c in self._state_columns if c not in (self.key, "_version")]
         packed = ", ".join(["'_version', `_version`"] + [f"'{c}', `{c}`" for c in rest])
         picked = ", ".join(f"_m.`{c}` AS `{c}`" for c in ["_version", *rest])
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {tb.ident(self.namespace, self.state_name)} AS "
+        return (
             f"SELECT `{self.key}`, {picked} FROM ("
             f"SELECT `{self.key}`, max(named_struct({packed})) AS _m FROM ({union}) GROUP BY `{self.key}`)"
         )
+
+    def _publish(self, spark: SparkSession) -> None:
+        state = tb.ident(self.namespace, self.state_name)
+        spark.sql(f"CREATE OR REPLACE VIEW {state} AS {self._resolved_sql(spark)}")
         live = ", ".join(f"`{c}`" for c in self.columns)
         spark.sql(
             f"CREATE OR REPLACE VIEW {tb.ident(self.namespace, self.name)} AS "
-            f"SELECT {live} FROM {tb.ident(self.namespace, self.state_name)} WHERE NOT `_deleted`"
+            f"SELECT {live} FROM {state} WHERE NOT `_deleted`"
         )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 import os
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -144,7 +145,26 @@ def test_outcome_scores_cover_unlabeled_specimens_with_markers(spark, sf_dir):
     assert all(0.0 <= p <= 1.0 for p in scores.values())
 
 
-@pytest.mark.parametrize("job", [learning.change_volume_anomalies, learning.column_semantic_types])
-def test_learned_reports_run(spark, sf_dir, job):
-    rows = job(spark, sf_dir).collect()
-    assert rows
+def test_planted_hour_is_flagged_and_normal_hours_are_not(spark):
+    start = datetime(2025, 3, 3)
+    # Made-up feed: four updates an hour for two weeks, forty in one hour, none in another.
+    volume = {h: 4 for h in range(14 * 24)} | {100: 40, 200: 0}
+    rows = [(start + timedelta(hours=h, minutes=i), "U") for h, n in volume.items() for i in range(n)]
+    rows += [(None, "U"), (start, "?")]
+    changes = spark.createDataFrame(rows, "committed_at timestamp, op string")
+    got = {r["window_start"]: r for r in learning.volume_anomalies(changes, threshold=2.5).collect()}
+    assert len(got) == len(volume)
+    assert {t for t, r in got.items() if r["is_anomaly"]} == {start + timedelta(hours=100), start + timedelta(hours=200)}
+    assert learning.volume_anomalies(changes.limit(0)).count() == 0
+
+
+def test_every_replicated_column_gets_a_class(spark, sf_dir):
+    got = {(r["table_name"], r["column_name"]): r["semantic_type"] for r in
+           learning.column_semantic_types(spark, sf_dir).collect()}
+    con = duck(sf_dir)
+    tables = ("specimen", "assay_result")
+    assert set(got) == {(t, c) for t in tables for (c,) in con.execute(f"SELECT column_name FROM (DESCRIBE {t})").fetchall()}
+    assert set(got.values()) <= set(learning.CLASSES)
+    known = {("specimen", "collected_at"): "timestamp", ("specimen", "patient_ref"): "personal",
+             ("assay_result", "result_id"): "identifier", ("specimen", "status"): "code"}
+    assert {k: got[k] for k in known} == known

@@ -1,5 +1,7 @@
 """Cases in which rows, columns or answers could get lost without an error."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from mirrorline.operators import tables as tb
 from mirrorline.plans import replicate as rp
 from mirrorline.plans import specimen
 from mirrorline.sources.files import read_partitioned, write_partitioned
-from mirrorline.streaming.changes import ReplicaApplier
+from mirrorline.streaming.changes import DedupeWriter
 from mirrorline.workspace import new_namespace, new_run_dir
 
 
@@ -80,15 +82,13 @@ def test_errors_are_kept_whole_without_credentials():
     assert "secret" not in text and "hush" not in text and len(text) > 1000
 
 
-def test_read_errors_stop_a_streaming_batch(spark, monkeypatch):
-    changes = spark.createDataFrame([], "change_id long, op string, committed_at timestamp, id long, v string")
-    applier = ReplicaApplier(new_namespace(spark, "stream"), "t", ["id", "v"], changes.schema)
-    applier.initialize(spark.createDataFrame([(1, "a")], "id long, v string"))
-    broken = new_run_dir(spark, "broken")
-    spark.createDataFrame([("not parquet",)], "t string").write.text(broken)
-    monkeypatch.setattr(applier, "_delta_path", lambda *_: broken)
-    with pytest.raises(Exception):
-        applier._publish(spark, 0)
+def test_read_errors_stop_a_streaming_batch(spark):
+    sink = new_run_dir(spark, "broken")
+    # A damaged sink file, made up for the test: its changes must not count as unseen.
+    spark.createDataFrame([("not parquet",)], "t string").write.text(f"{sink}/_commit_day=2025-03-01/_stream_batch=0")
+    batch = spark.createDataFrame([(1, datetime(2025, 3, 1))], "change_id long, committed_at timestamp")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        DedupeWriter(sink)(batch, 1)
 
 
 def test_large_folders_are_written_by_several_tasks(spark):

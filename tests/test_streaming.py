@@ -46,26 +46,47 @@ def _run(q):
     assert q.exception() is None
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 10])
-def test_replica_stream_survives_restart_and_late_changes(spark, compact_every):
+@pytest.mark.parametrize("compacted", [False, True])
+def test_replica_stream_survives_restart_and_late_changes(spark, compacted):
     root = new_run_dir(spark, "stream-test")
     inbox, ckpt = f"{root}/inbox", f"{root}/ckpt"
     ns = new_namespace(spark, "stream_test")
     schema = spark.createDataFrame([], SCHEMA).schema
-    applier = st.ReplicaApplier(ns, "specimen", IMAGE, schema, compact_every=compact_every)
+    applier = st.ReplicaApplier(ns, "specimen", IMAGE, schema)
     applier.initialize(spark.createDataFrame(SNAPSHOT, spark.createDataFrame([], SCHEMA).select(*IMAGE).schema))
     for i in range(2):
         _release(spark, inbox, i)
     _run(st.start_replica_apply(st.file_stream(spark, f"{inbox}/*", schema, 1), applier, ckpt))
+    if compacted:
+        # The newest batch may be run again after a failure, so it is not folded in yet.
+        assert applier.compact(spark) == 0
+        assert applier.compact(spark) == 0
     for i in range(2, 4):
         _release(spark, inbox, i)
     _run(st.start_replica_apply(st.file_stream(spark, f"{inbox}/*", schema, 1), applier, ckpt))
+    if compacted:
+        assert applier.compact(spark) == 2
     got = {r["id"]: r["status"] for r in spark.table(tb.ident(ns, "specimen")).collect()}
     assert got == {1: "latest", 3: "c", 4: "orig", 50: "new"}
     state = {r["id"]: r["_deleted"] for r in spark.table(tb.ident(ns, "specimen__state")).collect()}
     assert state[2] is True  # the delete is kept as a tombstone
 
 
+def test_dedupe_batch_opens_only_its_own_days(spark):
+    sink = f"{new_run_dir(spark, 'dedupe-days')}/out"
+    writer = st.DedupeWriter(sink)
+    # Made-up changes on two days, and one without a commit time.
+    schema = "change_id long, committed_at timestamp"
+    first = [(1, T0), (2, T0 + timedelta(days=1)), (3, None)]
+    writer(spark.createDataFrame(first, schema), 0)
+    seen = writer._existing(spark, [T0.date()], 1)
+    assert len(seen.inputFiles()) == 1 and [r[0] for r in seen.collect()] == [1]
+    assert writer._existing(spark, [T0.date() - timedelta(days=9)], 1) is None
+    writer(spark.createDataFrame([*first, (4, None)], schema), 1)
+    writer(spark.createDataFrame([*first, (4, None)], schema), 1)  # the same batch, run again
+    assert sorted(r["change_id"] for r in st.read_deduped(spark, sink).collect()) == [1, 2, 3, 4]
+
+
 def test_dedupe_stream_emits_each_change_once(spark):
     root = new_run_dir(spark, "dedupe-test")
     inbox, sink, ckpt = f"{root}/inbox", f"{root}/out", f"{root}/ckpt"
