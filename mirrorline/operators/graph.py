@@ -3,7 +3,7 @@
 Each round joins every unresolved node with the current state of the node it
 points at and jumps two links for one, so a chain of length d resolves in
 about log2(d) rounds, each a single equi-join.  Rounds are checkpointed to cut
-lineage.  A node is left unresolved for good when a round resolves nothing
+lineage and write only the nodes still unresolved.  A node is left unresolved for good when a round resolves nothing
 new: that only happens to nodes on a cycle or whose chain leads into one, and
 they get a null root and depth.
 
@@ -42,23 +42,27 @@ def resolve_roots(nodes: DataFrame, node: str = "id", parent: str = "parent_id")
             F.col("p").isNull().alias("done"),
         )
     )
-    pending = state.where(~F.col("done")).count()
+    # Resolved nodes are only read from here on; each round writes the unresolved ones anew.
+    resolved, open_ = state.where("done"), state.where("NOT done")
+    pending = open_.count()
     while pending:
-        target = state.select(
+        target = resolved.unionByName(open_).select(
             F.col("n").alias("_tn"), F.col("a").alias("_ta"), F.col("d").alias("_td"), F.col("done").alias("_tdone")
         )
-        open_ = state.where(~F.col("done")).join(target, F.col("a") == F.col("_tn"), "left")
-        stepped = open_.select(
-            "n",
-            F.col("_ta").alias("a"),
-            (F.col("d") + F.col("_td")).alias("d"),
-            F.col("_tdone").alias("done"),
+        stepped = cut_lineage(
+            open_.join(target, F.col("a") == F.col("_tn"), "left").select(
+                "n",
+                F.col("_ta").alias("a"),
+                (F.col("d") + F.col("_td")).alias("d"),
+                F.col("_tdone").alias("done"),
+            )
         )
-        state = cut_lineage(state.where(F.col("done")).unionByName(stepped))
-        now = state.where(~F.col("done")).count()
+        resolved, open_ = resolved.unionByName(stepped.where("done")), stepped.where("NOT done")
+        now = open_.count()
         if now == pending:
             break
         pending = now
+    state = resolved.unionByName(open_)
     return state.select(
         F.col("n").alias(node),
         F.when(F.col("done"), F.col("a")).alias("root_id"),
