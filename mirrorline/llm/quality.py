@@ -8,6 +8,7 @@ its neighbours.  A document's quality is the probability of good lines, weighted
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,7 @@ for _kind, _members in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLM
     _KINDS[list(_members)] = _kind
 _KINDS[128:] = 6
 _CHAIN_LINES = 400
+_CERTAIN = 40.0  # log odds of a label beyond doubt
 
 
 def _spread(values: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
@@ -85,6 +87,9 @@ def line_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.hstack([own, before, after, alone]), length.astype(float), first
 
 
+N_FEATURES = line_features(Texts(np.zeros(0, np.uint8), np.zeros(2, np.int64)))[0].shape[1]
+
+
 @dataclass(frozen=True)
 class LineModel:
     """Weights of a field over two labels: how much a line's features speak for good, and how much equal neighbours count."""
@@ -187,13 +192,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     """Train on at most ``sample`` labelled documents, chosen by a hash of their key.
 
     Rows of ``labels`` (key, label) with nulls are left out.  The sample bounds what reaches the driver.
+    Without any labelled document nothing is known to be bad: a warning is given, and the model scores every text 1.
     """
     chosen = labels.select(F.col(quoted(key)).alias("_key"), F.col(quoted(label)).cast("int").alias("label")).dropna()
     chosen = chosen.orderBy(F.xxhash64("_key"), "_key").limit(sample)
     texts = docs.select(F.col(quoted(key)).alias("_key"), F.coalesce(F.col(quoted(text)), F.lit("")).cast("binary").alias("text"))
     rows = _chain_features(texts.join(F.broadcast(chosen), "_key").select("label", "text")).collect()
     if not rows:
-        raise ValueError("there are no labelled documents to learn from")
+        warnings.warn("there are no labelled documents to learn from, so every text counts as good", stacklevel=2)
+        return LineModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.eye(1, N_FEATURES)[0] * _CERTAIN, 0.0)
     chains, marks = [], []
     for row in rows:
         lines = np.frombuffer(row["features"], np.float32).reshape(row["lines"], -1).astype(np.float64)

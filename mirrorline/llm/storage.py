@@ -59,7 +59,7 @@ def quoted(name: str) -> str:
 
 def packed(names: list[str]) -> Column:
     """The named columns as one column ``row``, so that they can't clash with a job's own columns."""
-    return F.struct(F.lit(0).alias("_"), *[F.col(quoted(c)).alias(c) for c in names]).alias("row")
+    return F.struct(*[F.col(quoted(c)).alias(c) for c in names] or [F.lit(0).alias("_")]).alias("row")
 
 
 def unpacked(names: list[str]) -> list[Column]:

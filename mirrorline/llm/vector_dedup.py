@@ -121,10 +121,12 @@ def link_vectors(vectors: DataFrame, threshold: float, key: str, vector: str, re
     Vectors link when their cosine in double precision is at least ``threshold``.  Equal
     vectors are compared once.  Vectors that are null, empty or zero, or hold a null, an infinity or
     NaN, link with nothing; so do vectors of different dimensions.  Large buckets are cut into blocks that are compared
-    two at a time, so no task gets a whole bucket and no pairs are written.  Keys are integers and tell vectors apart.
+    two at a time, so no task gets a whole bucket and no pairs are written.  Keys are integers and tell vectors apart:
+    rows that repeat a key count as one vector, the smallest, and get the same answer.  Rows without a key link with nothing.
     """
     rows = vectors.select(F.col(quoted(key)).cast("long").alias("id"), F.col(quoted(vector)).alias("vector"))
-    found = materialize(_bucketed(rows, tables_for(threshold, recall)), "vector-buckets")
+    keyed = rows.where("id is not null").groupBy("id").agg(F.min("vector").alias("vector"))
+    found = materialize(_bucketed(keyed, tables_for(threshold, recall)), "vector-buckets")
     digest = F.md5("unit").alias("digest")
     classes = found.groupBy(digest).agg(F.min("id").alias("id"), F.count("*").alias("weight"))
     classes = materialize(classes, "vector-classes")
@@ -150,7 +152,7 @@ def link_vectors(vectors: DataFrame, threshold: float, key: str, vector: str, re
     result = rows.select("id").join(linked, "id", "left")
     component = F.coalesce("component", "id")
     return result.select(
-        F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept")
+        F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
     )
 
 

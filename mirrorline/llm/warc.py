@@ -204,10 +204,13 @@ def _as_batch(records: list[Record]) -> pa.RecordBatch:
 
 
 def page_archive_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write all pages to archives, read these back, and list what the records say."""
+    """Write all pages to archives, read these back, and list what the records say.
+
+    A page without an id is archived as a response of its own.
+    """
     pages = read_table(spark, sf_dir, "pages")
-    name = F.concat(F.lit("urn:page:"), F.col("page_id").cast("string"))
+    name = F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")))
     records = pages.select(name.alias("record_id"), F.col("page_id").alias("number"), "url", F.col("html").alias("payload"))
     read = read_archives(write_archives(records, new_run_dir(spark, "warc")), payloads=False)
-    page = lambda c: F.substring_index(c, ":", -1).cast("long")
+    page = lambda c: F.nullif(F.substring_index(c, ":", -1), F.lit("")).cast("long")
     return read.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

@@ -47,5 +47,6 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert len(scores) == 2 * len(ODD_TEXTS) and all(0 <= r["score"] <= 1 for r in scores)
     assert len({(r["doc_id"], round(r["score"], 9)) for r in scores}) == len(ODD_TEXTS)
     assert quality.score_quality(odd.limit(0), model).collect() == []
-    with pytest.raises(ValueError, match="no labelled documents"):
-        quality.learn_quality(docs, labels.limit(0))
+    with pytest.warns(UserWarning, match="no labelled documents"):
+        model = quality.learn_quality(docs, labels.limit(0))
+    assert {r["score"] for r in quality.score_quality(odd, model).collect()} == {1.0}
