@@ -122,11 +122,10 @@ def link_vectors(vectors: DataFrame, threshold: float, key: str, vector: str, re
     vectors are compared once.  Vectors that are null, empty or zero, or hold a null, an infinity or
     NaN, link with nothing; so do vectors of different dimensions.  Large buckets are cut into blocks that are compared
     two at a time, so no task gets a whole bucket and no pairs are written.  Keys are integers and tell vectors apart:
-    rows that repeat a key count as one vector, the smallest, and get the same answer.  Rows without a key link with nothing.
+    rows that repeat a key get the same answer, in which each of them counts as a link.  Rows without a key link with nothing.
     """
     rows = vectors.select(F.col(quoted(key)).cast("long").alias("id"), F.col(quoted(vector)).alias("vector"))
-    keyed = rows.where("id is not null").groupBy("id").agg(F.min("vector").alias("vector"))
-    found = materialize(_bucketed(keyed, tables_for(threshold, recall)), "vector-buckets")
+    found = materialize(_bucketed(rows.where("id is not null"), tables_for(threshold, recall)), "vector-buckets")
     digest = F.md5("unit").alias("digest")
     classes = found.groupBy(digest).agg(F.min("id").alias("id"), F.count("*").alias("weight"))
     classes = materialize(classes, "vector-classes")
@@ -149,6 +148,7 @@ def link_vectors(vectors: DataFrame, threshold: float, key: str, vector: str, re
     classes = classes.join(links, "id", "left").join(components, "id", "left")
     classes = classes.select("digest", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
     linked = found.select("id", digest).join(classes, "digest").drop("digest")
+    linked = linked.groupBy("id").agg(F.max("n_links").alias("n_links"), F.min("component").alias("component"))
     result = rows.select("id").join(linked, "id", "left")
     component = F.coalesce("component", "id")
     return result.select(
