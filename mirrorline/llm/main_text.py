@@ -37,12 +37,14 @@ ADVERTS = frozenset(
     """ad ads advert adverts advertisement advertising adsense banner cookie cookies consent gdpr notice alert popup modal overlay
     promo promotion sponsor sponsored newsletter subscribe subscription""".split()
 )
-BOILERPLATE = ADVERTS | frozenset(
-    """aside breadcrumb breadcrumbs comment comments contentinfo copyright disqus footer legal login menu nav navbar navigation pager
-    pagination recommended related replies reply respond search share sharing sidebar signup social toolbar widget""".split()
+COMMENTS = frozenset("comment comments disqus replies reply respond".split())
+SIDE_PARTS = ADVERTS | COMMENTS | frozenset(
+    """aside breadcrumb breadcrumbs contentinfo copyright footer legal login menu nav navbar navigation pager
+    pagination recommended related search share sharing sidebar signup social toolbar widget""".split()
 )
 CONTENT = frozenset("article articlebody content entry main post story".split())
 BOILERPLATE_ELEMENTS = frozenset("nav footer aside form menu dialog".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S
@@ -51,7 +53,13 @@ _NAMES = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
-_REGION_SCORE = {"content": 6.0, "": 0.0, "advert": -8.0, "boilerplate": -8.0}
+_REGION_SCORE = {"content": 6.0, "": 0.0, "side": -5.0, "boilerplate": -8.0}
+# A word that more than this share of the text lies under names no side part, but describes the page, as has-sidebar does.
+# Comments can be longer than their article, and a notice longer than a short page.
+_MOST = 0.5
+_NEARLY_ALL = 0.9
+# Elements that are never closed pile up.  Deeper ones of the same kind count as one, so that each has few marks.
+_DEEPEST = 8
 _NEXT_TO = 1.0
 _SAME_PARENT = 0.5
 
@@ -66,36 +74,83 @@ class Block(NamedTuple):
     heading: bool
 
 
+class _Mark(NamedTuple):
+    """A word for side parts in the names of an element, the how many-th around the text, and the article around the element."""
+
+    word: str
+    depth: int
+    article: int
+
+
 class _Element(NamedTuple):
     name: str
     region: str
     number: int
+    # The marks that may make its text a side part, and all marks and articles around it.
+    marks: frozenset[_Mark] = frozenset()
+    around: frozenset[_Mark | int] = frozenset({0})
+    article: int = 0
 
 
-def _region(name: str, attributes: str, outer: str) -> str:
-    """What part of the page an element opens.  Boilerplate stays so, but an article may follow an advert that was not closed."""
-    if name == "main" or (name == "article" and outer in ("", "advert")):
+def _region(name: str, attributes: str, words: set[str], outer: str) -> str:
+    """What part of the page an element opens, apart from words for side parts.  Boilerplate stays so, except for a main element."""
+    if name == "main" or (name == "article" and outer == ""):
         inner = "content"
-    elif outer in ("advert", "boilerplate"):
+    elif outer == "boilerplate":
         return outer
     else:
         inner = outer
-    if name in BOILERPLATE_ELEMENTS or (name == "header" and outer != "content"):
+    if name in BOILERPLATE_ELEMENTS or (name == "header" and outer != "content") or _HIDDEN.search(attributes):
         return "boilerplate"
+    return "content" if words & CONTENT else inner
+
+
+def _open(name: str, attributes: str, number: int, outer: _Element) -> _Element:
+    """The element that a tag opens.  An article may follow an advert that was not closed, and a main element any side part."""
+    words = set()
     if attributes and name not in ("html", "body"):
         words = {w for names in _NAMES.findall(attributes) for w in _WORD.findall(names.lower())}
-        if words & BOILERPLATE or ("header" in words and outer != "content"):
-            return "advert" if words & ADVERTS else "boilerplate"
-        if _HIDDEN.search(attributes):
-            return "boilerplate"
-        if words & CONTENT:
-            return "content"
-    return inner
+    region = _region(name, attributes if name not in ("html", "body") else "", words, outer.region)
+    marks, around, article = outer.marks, outer.around, outer.article
+    if name in ("article", "main"):
+        marks = frozenset(m for m in marks if name == "article" and m.word not in ADVERTS)
+        around = frozenset(m for m in around if isinstance(m, int) or m.word not in ADVERTS)
+        if sum(isinstance(m, int) for m in around) <= _DEEPEST:
+            around, article = around | {number}, number
+    elif name not in HEADINGS:
+        named = words & SIDE_PARTS | ({"header"} & words if outer.region != "content" else set())
+        depths = {w: sum(isinstance(m, _Mark) and m.word == w and m.article == article for m in around) for w in named}
+        new = {_Mark(w, min(depth, _DEEPEST), article) for w, depth in depths.items()}
+        if not new <= marks:
+            marks, around = marks | new, around | new
+    return _Element(name, region, number, marks, around, article)
+
+
+def _with_side_parts(blocks: list[Block], elements: list[_Element]) -> list[Block]:
+    """Name the blocks that lie in side parts: under a word that does not hold most of the text of its article or page."""
+    if not any(e.marks for e in elements):
+        return blocks
+    for words in (COMMENTS, SIDE_PARTS | {"header"}):
+        held: dict[_Mark | int, float] = defaultdict(float)
+        for block, element in zip(blocks, elements):
+            if block.region not in ("side", "boilerplate"):
+                for part in element.around:
+                    held[part] += len(block.text) * (1 - block.link_share)
+        is_side = {
+            m: held[m] <= (_NEARLY_ALL if m.word in ADVERTS | COMMENTS else _MOST) * held[m.article]
+            for m in {m for e in elements for m in e.marks if m.word in words}
+        }
+        blocks = [
+            b._replace(region="side") if b.region != "boilerplate" and any(is_side.get(m) for m in e.marks) else b
+            for b, e in zip(blocks, elements)
+        ]
+    return blocks
 
 
 def text_blocks(html: str) -> list[Block]:
     """The text of a page in its order, cut at the edges of block elements."""
     blocks: list[Block] = []
+    holders: list[_Element] = []
     pieces: list[str] = []
     stack = [_Element("", "", 0)]
     linked = in_link = elements = position = 0
@@ -105,9 +160,10 @@ def text_blocks(html: str) -> list[Block]:
         text = " ".join("".join(pieces).split())
         if text:
             top = stack[-1]
-            heading = top.name in ("h1", "h2", "h3", "h4", "h5", "h6")
-            parent = stack[-2].number if len(stack) > 1 and top.name in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") else top.number
+            heading = top.name in HEADINGS
+            parent = stack[-2].number if len(stack) > 1 and (heading or top.name in ("p", "li")) else top.number
             blocks.append(Block(text, min(1.0, linked / len(text)), top.region, parent, heading))
+            holders.append(top)
         pieces.clear()
         linked = 0
 
@@ -146,10 +202,10 @@ def text_blocks(html: str) -> list[Block]:
                 if name in SELF_CLOSING and stack[-1].name == name or stack[-1].name == "p":
                     stack.pop()
                 elements += 1
-                stack.append(_Element(name, _region(name, tag[3], stack[-1].region), elements))
+                stack.append(_open(name, tag[3], elements, stack[-1]))
     add(html[position:])
     flush()
-    return blocks
+    return _with_side_parts(blocks, holders)
 
 
 def content_score(block: Block) -> float:

@@ -37,6 +37,25 @@ def test_pages(html, text):
     assert main_text(html) == text
 
 
+# Made-up pages, whose wrappers have words for side parts in their names.
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        (f'<div class="site has-sidebar"><article><h1>Title</h1><p>{LONG}</p></article><div class="sidebar"><p>{LONG[:60]}</p></div></div>', f"Title\n{LONG}"),
+        (f'<article class="post comments-open"><p>{LONG}</p><p>{LONG}</p></article>', f"{LONG}\n{LONG}"),
+        (f'<article><h2 id="search">Search</h2><p>{LONG}</p><h2 class="share">Share</h2><p>{LONG}</p></article>', f"Search\n{LONG}\nShare\n{LONG}"),
+        (f'<div class="has-sidebar"><div><p>{LONG}</p><p>{LONG}</p></div><div class="sidebar"><p>{LONG}</p></div></div>', f"{LONG}\n{LONG}"),
+        (f'<div class="widget"><p>{LONG}</p></div><div class="widget"><p>{LONG}</p></div><div class="widget"><p>{LONG}</p></div>', "\n".join([LONG] * 3)),
+        (f'<div class="no-ads modal-open"><main><div class="menu-left"><p>{LONG}</p></div></main></div>', LONG),
+        (f'<div class="has-sidebar"><article><p>{LONG}</p></article><div id="comments">' + f'<article class="comment"><p>{LONG}</p></article>' * 5 + "</div></div>", LONG),
+        (f'<div><p>{LONG}</p><p>{LONG}</p></div><div class="related"><article><p>{LONG}</p></article></div>', f"{LONG}\n{LONG}"),
+        (f'<article><p>{LONG}</p><p class="notice">{LONG}</p><p>{LONG}</p><div class="ad">{LONG}</div><p>{LONG}</p></article>', "\n".join([LONG] * 4)),
+    ],
+)
+def test_words_in_names_do_not_hide_the_article(html, text):
+    assert main_text(html) == text
+
+
 def test_rows_stay_as_they_are(spark):
     page = f"<article><p>{LONG}</p></article>"
     rows = [(1, None, "u", "t"), (2, "", None, "t"), (3, page, "u", "t"), (3, page, "u", "t"), (4, "<article>" + f"<p>{LONG}</p>" * 3000, "u", "t")]
