@@ -27,8 +27,10 @@ BLOCKS = frozenset(
     """address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
-# Elements without text of the page.
-UNREAD = frozenset("script style title textarea noscript template iframe object svg select button math canvas audio video".split())
+# Elements with markup inside, but without text of the page.
+UNREAD = frozenset("noscript template object svg select button canvas audio video".split())
+# Those of them that can lie in another of their kind.
+NESTING = frozenset("template object svg".split())
 EMPTY = frozenset("br hr img input meta link area base col embed source track wbr".split())
 # An element that can't lie directly in another of its kind ends it.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
@@ -46,8 +48,12 @@ CONTENT = frozenset("article articlebody content entry main post story".split())
 BOILERPLATE_ELEMENTS = frozenset("nav footer aside form menu dialog".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# A tag, or a stretch without tags: comments, and elements that hold no markup and end at their closing tag only.
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S
+    r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>
+    |(?i:<(?P<raw>script|style|title|textarea|iframe)(?=[\s/>])(?:[^>"']++|"[^"]*"|'[^']*')*+(?<!/)>.*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z))
+    |<(?P<closing>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*"|'[^']*')*+)>""",
+    re.S | re.X,
 )
 _NAMES = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -147,12 +153,54 @@ def _with_side_parts(blocks: list[Block], elements: list[_Element]) -> list[Bloc
     return blocks
 
 
+def _closed_at(html: str) -> dict[int, int]:
+    """Where the closing tags of unread elements end, by where their opening tags end.  Elements that are not closed are missing."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = defaultdict(list)
+    for tag in _TAG.finditer(html):
+        closing, name, attributes = tag.group("closing", "name", "attributes")
+        if name is None or (name := name.lower()) not in UNREAD:
+            continue
+        if closing:
+            if opened[name]:
+                ends[opened[name].pop()] = tag.end()
+        elif not attributes.endswith("/"):
+            if name not in NESTING:
+                opened[name].clear()
+            opened[name].append(tag.end())
+    return ends
+
+
+def _after_unread(html: str, position: int, end: int | None, around: list[_Element]) -> int:
+    """Where the text goes on after the opening tag of an unread element.
+
+    That is after its closing tag, or before it where an element around it closes or an article or main
+    element opens.  If it is not closed, any block that opens ends it too.
+    """
+    inside: list[str] = []
+    for tag in _TAG.finditer(html, position, len(html) if end is None else end):
+        name = (tag["name"] or "").lower()
+        if name not in BLOCKS or name in EMPTY:
+            continue
+        if not tag["closing"]:
+            if end is None or name in ("article", "main"):
+                return tag.start()
+            inside.append(name)
+        elif name in inside:
+            while inside.pop() != name:
+                pass
+        elif any(e.name == name for e in around):
+            return tag.start()
+    return len(html) if end is None else end
+
+
 def text_blocks(html: str) -> list[Block]:
     """The text of a page in its order, cut at the edges of block elements."""
     blocks: list[Block] = []
     holders: list[_Element] = []
     pieces: list[str] = []
     stack = [_Element("", "", 0)]
+    closed_at: dict[int, int] | None = None
     linked = in_link = elements = position = 0
 
     def flush() -> None:
@@ -177,16 +225,16 @@ def text_blocks(html: str) -> list[Block]:
     while tag := _TAG.search(html, position):
         add(html[position : tag.start()])
         position = tag.end()
-        closing, name = tag[1], tag[2]
+        closing, name, attributes = tag.group("closing", "name", "attributes")
         if name is None:
             if tag[0].startswith("<![CDATA["):
                 add(tag[0][9:].removesuffix("]]>"))
             continue
         name = name.lower()
         if name in UNREAD:
-            if not closing and not tag[3].endswith("/"):
-                end = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I).search(html, position)
-                position = end.end() if end else len(html)
+            if not closing and not attributes.endswith("/"):
+                closed_at = _closed_at(html) if closed_at is None else closed_at
+                position = _after_unread(html, position, closed_at.get(position), stack)
         elif name == "br":
             pieces.append(" ")
         elif name == "a":
@@ -202,7 +250,7 @@ def text_blocks(html: str) -> list[Block]:
                 if name in SELF_CLOSING and stack[-1].name == name or stack[-1].name == "p":
                     stack.pop()
                 elements += 1
-                stack.append(_open(name, tag[3], elements, stack[-1]))
+                stack.append(_open(name, attributes, elements, stack[-1]))
     add(html[position:])
     flush()
     return _with_side_parts(blocks, holders)

@@ -56,6 +56,23 @@ def test_words_in_names_do_not_hide_the_article(html, text):
     assert main_text(html) == text
 
 
+# Made-up pages, with elements deliberately left open.
+@pytest.mark.parametrize("name", ["button", "select", "svg", "object", "video", "audio", "canvas", "noscript", "template"])
+def test_open_elements_do_not_end_the_page(name):
+    article = f"<article><p>{LONG}</p></article>"
+    assert main_text(f"<{name}>Menu{article}") == LONG
+    assert main_text(f"<div><{name}>Menu</div><div><p>{LONG}</p><{name}>{LONG}</{name}><p>{LONG}</p></div>") == f"{LONG}\n{LONG}"
+    assert main_text(f"<{name}>Menu<p>{LONG}</p><{name}>{LONG}</{name}><p>{LONG}</p>") == f"{LONG}\n{LONG}"
+    assert main_text(f"<article><p>{LONG} <{name}>Menu</p><p>{LONG}</p></article></{name}>") == f"{LONG}\n{LONG}"
+    assert main_text(f"<article><p>One <{name.upper()} a='>'>x<div><p>{LONG}</div></{name}>word of {LONG}</p></article>") == f"One word of {LONG}"
+
+
+def test_formulas_are_text_and_raw_text_is_not():
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn></math>"
+    raw = "".join(f"<{n}>a < b <article><p>{LONG}</p></article><button></{n.upper()} >" for n in ("script", "style", "title", "textarea", "iframe"))
+    assert main_text(f"{raw}<article><p>Let {formula} in {LONG}{raw}</p></article>") == f"Let x=2 in {LONG}"
+
+
 def test_rows_stay_as_they_are(spark):
     page = f"<article><p>{LONG}</p></article>"
     rows = [(1, None, "u", "t"), (2, "", None, "t"), (3, page, "u", "t"), (3, page, "u", "t"), (4, "<article>" + f"<p>{LONG}</p>" * 3000, "u", "t")]
