@@ -2,7 +2,7 @@
 
 Each record's layout is recognised by a fingerprint: the hash of the field paths
 that the record fills.  The fingerprint selects a declarative mapping to canonical turns,
-so a table may hold prompt, instruction and message records side by side.
+so a table may hold prompt, instruction, message and turn records side by side.
 
 A turn is written as ``<|im_start|>role``, a line break, its text and ``<|im_end|>``
 with a line break.  Inside roles and texts a backslash after ``<`` keeps ``<|`` from
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,21 +80,38 @@ def fingerprint(paths: Mapping[str, Column]) -> Column:
     return F.xxhash64(F.array_join(F.array_compact(filled), "\n"))
 
 
+def _with_turn_fields(paths: Mapping[str, Column], layouts: Iterable[Layout]) -> dict[str, Column]:
+    """Count all fields of a turn as filled, since a null role or text says nothing there.
+
+    A record is a turn if it has a position, or if it fills no field of another layout.
+    """
+    filled = dict(paths)
+    for layout in layouts:
+        if layout.turn:
+            others = [is_filled for path, is_filled in paths.items() if path not in layout.paths]
+            is_turn = paths[layout.turn[0]] | ~reduce(Column.__or__, others, F.lit(False))
+            filled |= {path: paths[path] | is_turn for path in layout.paths}
+    return filled
+
+
 def _turns(layout: Layout) -> Column:
-    make = lambda role, text: F.struct(role.cast("string").alias("role"), text.cast("string").alias("text"))
+    make = lambda position, role, text: F.struct(
+        position.cast("long").alias("position"), role.cast("string").alias("role"), text.cast("string").alias("text")
+    )
+    if layout.turn:
+        return F.array(make(*(F.col(quoted(field)) for field in layout.turn)))
     if layout.messages:
         array, role, text = layout.messages
-        return F.transform(F.col(quoted(array)), lambda m: make(m.getField(role), m.getField(text)))
-    return F.array(*[make(F.lit(role), F.col(quoted(field))) for role, field in layout.turns])
+        return F.transform(F.col(quoted(array)), lambda m, k: make(k, m.getField(role), m.getField(text)))
+    return F.array(*[make(F.lit(k), F.lit(role), F.col(quoted(field))) for k, (role, field) in enumerate(layout.turns)])
 
 
 def canonical_turns(records: DataFrame, id_column: str, layouts: Iterable[Layout] = LAYOUTS) -> DataFrame:
     """``(conversation_id, position, role, text)`` for each turn of all records.
 
     Only fields that some layout names count towards a record's fingerprint, so further columns
-    don't matter.  Tables of one turn in each record are recognised by their schema, as a
-    null role or text says nothing there; in them null roles and texts are empty.  In
-    other tables a record that fills the fields of no layout makes the job fail, so none is lost.
+    don't matter.  Null roles and texts are empty.  A record that fills the
+    fields of no layout makes the job fail, so none is lost.
     """
     paths = field_paths(records.schema)
     usable = [x for x in layouts if x.paths <= paths.keys()]
@@ -102,19 +120,14 @@ def canonical_turns(records: DataFrame, id_column: str, layouts: Iterable[Layout
         names = F.when(F.lower(F.col("role")) == name, meant).otherwise(names)
     role = F.coalesce(names, F.col("role"), F.lit("")).alias("role")
     text = F.coalesce("text", F.lit("")).alias("text")
-    for layout in usable:
-        if layout.turn:
-            position, r, t = (F.col(quoted(c)) for c in layout.turn)
-            rows = records.select(F.col(quoted(id_column)).alias("conversation_id"), position.cast("long").alias("position"), r.alias("role"), t.alias("text"))
-            return rows.select("conversation_id", "position", role, text)
     named = {p: c for p, c in paths.items() if any(p in x.paths for x in usable)}
-    found = fingerprint(named) if named else F.lit(0)
+    found = fingerprint(_with_turn_fields(named, usable)) if named else F.lit(0)
     turns = F.raise_error(F.concat(F.lit("no layout for record "), F.coalesce(F.col(quoted(id_column)).cast("string"), F.lit("null"))))
     for layout in usable:
         known = F.xxhash64(F.lit("\n".join(sorted(layout.paths))))
         turns = F.when(found == known, _turns(layout)).otherwise(turns)
-    rows = records.select(F.col(quoted(id_column)).alias("conversation_id"), F.posexplode(turns).alias("position", "turn"))
-    rows = rows.select("conversation_id", F.col("position").cast("long").alias("position"), "turn.role", "turn.text")
+    rows = records.select(F.col(quoted(id_column)).alias("conversation_id"), F.explode(turns).alias("turn"))
+    rows = rows.select("conversation_id", "turn.position", "turn.role", "turn.text")
     return rows.select("conversation_id", "position", role, text)
 
 

@@ -36,6 +36,22 @@ def test_layouts_are_told_apart_in_one_table(spark):
     assert found[4] == ([("user", "q"), ("assistant", "a")], "a")
 
 
+def test_turns_lie_beside_other_layouts(spark):
+    schema = """id long, turn int, role string, text string, prompt string, response string, instruction string, output string,
+                messages array<struct<role: string, content: string>>"""
+    none = [None] * 8
+    rows = [(1, 1, "gpt", "b", *none[:5]), (1, 0, "user", None, *none[:5]), (2, *none[:3], "p", "r", *none[:3]), (3, *none[:5], "i", "o", None),
+            (4, *none[:7], [("human", "q"), ("gpt", "a")]), (5, 0, None, None, *none[:5]), (6, None, None, "x", *none[:5])]
+    found = read_back(chat.canonical_turns(spark.createDataFrame(rows, schema), "id"))
+    assert {k: turns for k, (turns, _) in found.items()} == {
+        1: [("user", ""), ("assistant", "b")], 2: [("user", "p"), ("assistant", "r")], 3: [("user", "i"), ("assistant", "o")],
+        4: [("user", "q"), ("assistant", "a")], 5: [("", "")], 6: [("", "x")],
+    }
+    both = spark.createDataFrame([(7, 0, "user", "x", "p", "r", *none[:3])], schema)
+    with pytest.raises(Exception, match="no layout for record 7"):
+        chat.canonical_turns(both, "id").collect()
+
+
 def test_records_of_no_layout_fail(spark):
     table = spark.createDataFrame([(1, "p", None)], "id long, prompt string, response string")
     with pytest.raises(Exception, match="no layout for record 1"):
