@@ -19,3 +19,11 @@ def join_counted(rows: DataFrame, keys: DataFrame, key: str, count: str) -> Data
     common = F.broadcast(keys.where(is_common))
     rest = rows.join(common.select(key), key, "left_anti").join(keys.where(~is_common), key)
     return rows.join(common, key).unionByName(rest)
+
+
+def sent_if_few(keys: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``keys``, marked to be sent to all tasks if there are at most ``most``, and joined by a shuffle otherwise.
+
+    For narrow rows only: a million of 16 bytes are 16 MB.
+    """
+    return F.broadcast(keys) if keys.count() <= most else keys

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from mirrorline.llm import decontaminate, jaccard_join, line_dedup, main_text, mixing, quality, token_counts, vector_dedup, warc
+from mirrorline.llm import decontaminate, jaccard_join, line_dedup, main_text, mixing, quality, token_counts, toxicity, vector_dedup, warc
 from tests.llm.helpers import ODD_TEXTS, prose
 
 SCHEMAS = {
@@ -22,6 +22,7 @@ JOBS = {
     main_text.page_main_text: ("pages", "page_id"),
     line_dedup.document_line_dedup: ("documents", "doc_id"),
     quality.document_quality: ("documents", "doc_id"),
+    toxicity.document_toxicity: ("documents", "doc_id"),
     vector_dedup.embedding_duplicates: ("embeddings", "vec_id"),
     jaccard_join.document_similarity_groups: ("documents", "doc_id"),
     warc.page_archive_records: ("pages", "page_id"),
