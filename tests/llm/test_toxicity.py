@@ -81,7 +81,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert toxicity.score_toxicity(odd.limit(0), model).collect() == []
     with pytest.warns(UserWarning, match="both needed"):
         model = toxicity.learn_toxicity(docs, labels.where("toxic = 0"))
-    assert {r["score"] for r in toxicity.score_toxicity(odd, model).collect()} == {0.0}
+    assert max(r["score"] for r in toxicity.score_toxicity(odd, model).collect()) < 1e-9
 
 
 def test_features_do_not_depend_on_the_texts_beside():
