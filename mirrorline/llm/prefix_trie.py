@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from mirrorline.llm.storage import map_batches, materialize, quoted
 
-_ROOT = F.lit(bytes(16))
+_ROOT = bytes(16)
 _WORDS = r"[\x20\x09-\x0D]+"
 _ID_BITS = 16
 
@@ -67,7 +67,7 @@ def _exits(waiting: DataFrame, trie: DataFrame, deepest: int) -> DataFrame:
     runs = trie.where("depth > 0")
     at = _fattest(F.col("above"), F.col("depth")) - F.col("above")
     handles = runs.select(F.element_at("keys", at).alias("handle"), F.col("node").alias("hit"), F.col("above").alias("hit_above"), F.col("depth").alias("hit_depth"))
-    found = waiting.withColumns({"low": F.lit(0), "high": F.col("depth"), "last": _ROOT, "start": F.lit(0)})
+    found = waiting.withColumns({"low": F.lit(0), "high": F.col("depth"), "last": F.lit(_ROOT), "start": F.lit(0)})
     for _ in range(deepest.bit_length()):
         open_, low, high = F.col("low") < F.col("high"), F.col("low"), F.col("high")
         middle = F.when(open_, _fattest(low, high)).otherwise(F.col("depth"))
@@ -114,7 +114,7 @@ def build_trie(sequences: DataFrame) -> DataFrame:
     """
     spark = sequences.sparkSession
     zero = F.lit(0).cast("long")
-    trie = spark.range(1).select(*_node(_ROOT, F.lit(None).cast("binary"), F.lit(-1), F.lit(0), F.array(_ROOT), F.array(zero, zero)))
+    trie = spark.range(1).select(*_node(F.lit(_ROOT), F.lit(None).cast("binary"), F.lit(-1), F.lit(0), F.array(F.lit(_ROOT)), F.array(zero, zero)))
     waiting, reach = sequences, 0
     while not waiting.isEmpty():
         exits = materialize(_exits(waiting, trie, reach), "exits")
@@ -122,7 +122,7 @@ def build_trie(sequences: DataFrame) -> DataFrame:
         row = F.struct("key", "depth", "keys", "words", "exit")
         chosen = materialize(going_on.groupBy("branch").agg(F.min_by(row, F.struct(F.xxhash64("key"), "key")).alias("row")).select("row.*"), "branches")
         left_at, long = F.col("exit"), F.col("depth") - F.col("exit")
-        parent = F.when(left_at == 0, _ROOT).otherwise(F.get("keys", left_at - 1))
+        parent = F.when(left_at == 0, F.lit(_ROOT)).otherwise(F.get("keys", left_at - 1))
         new = chosen.select(*_node(F.col("key"), parent, left_at, F.col("depth"), F.slice("keys", left_at + 1, long), F.slice("words", left_at + 1, long + 1)))
         trie = materialize(_split(trie, exits).unionByName(new), "trie")
         waiting = materialize(going_on.select(*waiting.columns).join(chosen.select("key"), "key", "left_anti"), "waiting")
@@ -192,7 +192,7 @@ def shared_beginnings(
     members = found.select("conv_id", F.col("key").alias("node"))
     if conversations is not None:
         ids = conversations.select(F.col(quoted(conversation)).cast("long").alias("conv_id")).dropna().distinct()
-        members = members.unionByName(ids.join(found.select("conv_id"), "conv_id", "left_anti").withColumn("node", _ROOT))
+        members = members.unionByName(ids.join(found.select("conv_id"), "conv_id", "left_anti").withColumn("node", F.lit(_ROOT)))
     members = materialize(members, "members")
 
     distinct = found.groupBy("key").agg(F.min("conv_id").alias("conv_id"))
