@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mirrorline.llm.storage import materialize, quoted
+from mirrorline.llm.joins import sent_if_few
+from mirrorline.llm.storage import materialize, packed, quoted, unpacked
 from mirrorline.sources.files import read_table
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -76,20 +77,17 @@ def _find_thresholds(docs: DataFrame, budgets: DataFrame) -> DataFrame:
     return found.select("source", (F.col("_low") + F.when(F.col("_left") * 2 > F.col("_size"), 1).otherwise(0)).alias("threshold"))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
-                share: float = MIX_SHARE, most_repeats: int = MOST_REPEATS) -> DataFrame:
-    """How often the mix takes each document: (key, source, size, source_size, target, copies).
-
-    A document's size is its number of words; null texts have none.  ``weights`` has
-    (source, weight), one row for each source, null included; sources without a row get
-    nothing.  The mix aims at ``share`` times the size of all documents.  Rows with the same
-    key are taken equally often.  An empty table gives an empty mix.
-    """
+def _sizes(docs: DataFrame, key: str, source: str, text: str) -> DataFrame:
     size = F.coalesce(F.regexp_count(F.col(quoted(text)), F.lit(WORDS)), F.lit(0)).cast("long")
-    place = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col(quoted(key))), 64 - _LEVEL_BITS * _LEVELS)
-    sized = materialize(
-        docs.select(F.col(quoted(key)).alias("key"), F.col(quoted(source)).alias("source"), size.alias("size"), place.alias("hash")), "mix-sizes"
-    )
+    return materialize(docs.select(F.col(quoted(key)).alias("key"), F.col(quoted(source)).alias("source"), size.alias("size"), _place(key).alias("hash")), "mix-sizes")
+
+
+def _place(key: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col(quoted(key))), 64 - _LEVEL_BITS * _LEVELS)
+
+
+def _plan(sized: DataFrame, weights: DataFrame, share: float, most_repeats: int) -> DataFrame:
+    """For each source how often all its documents are taken, and the hash below which they are taken once more."""
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighted = sources.join(weights.select(F.col("source").alias("_source"), "weight"), F.col("source").eqNullSafe(F.col("_source")), "left")
     weighted = weighted.select("source", "source_size", F.coalesce("weight", F.lit(0.0)).alias("weight"))
@@ -98,15 +96,44 @@ def mix_sources(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budgets = targets.withColumn("whole", whole).withColumn("part", F.col("target") - F.col("whole") * F.col("source_size"))
     thresholds = _find_thresholds(sized, budgets.where("part > 0")).withColumnRenamed("source", "_source")
-    plan = budgets.join(thresholds, F.col("source").eqNullSafe(F.col("_source")), "left").select(
+    return budgets.join(thresholds, F.col("source").eqNullSafe(F.col("_source")), "left").select(
         F.col("source").alias("_source"), "source_size", "target", "whole", F.coalesce("threshold", F.lit(0)).alias("threshold")
     )
-    copies = F.col("whole") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)
+
+
+def _copies() -> Column:
+    return (F.col("whole") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)).cast("int")
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
+                share: float = MIX_SHARE, most_repeats: int = MOST_REPEATS) -> DataFrame:
+    """How often the mix takes each document: (key, source, size, source_size, target, copies).
+
+    A document's size is its number of words; null texts have none.  ``weights`` has
+    (source, weight), one row for each source, null included; sources without a row get
+    nothing.  The mix aims at ``share`` times the size of all documents.  Rows with the same
+    key are taken equally often.  An empty table gives an empty mix.
+    """
+    sized = _sizes(docs, key, source, text)
+    plan = _plan(sized, weights, share, most_repeats)
     return sized.join(plan, F.col("source").eqNullSafe(F.col("_source"))).select(
-        F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", copies.cast("int").alias("copies")
+        F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", _copies().alias("copies")
     )
 
 
+def repeat_by_mix(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
+                  share: float = MIX_SHARE, most_repeats: int = MOST_REPEATS, copy: str = "copy") -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``mix_sources`` takes it, numbered from 1 by ``copy``.
+
+    Documents stay where they are; only the thresholds of the sources are sent to them.  A column named like ``copy`` is replaced.
+    """
+    plan = sent_if_few(materialize(_plan(_sizes(docs, key, source, text), weights, share, most_repeats), "mix-plan"))
+    kept = [c for c in docs.columns if c != copy]
+    rows = docs.select(packed(kept), F.col(quoted(source)).alias("source"), _place(key).alias("hash"))
+    taken = rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).select("row", _copies().alias("copies")).where("copies > 0")
+    return taken.select(*unpacked(kept), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(copy))
+
+
 def repeating_weights(docs: DataFrame, source: str = "source", weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """Give the distinct sources, by code point and null last, the ``weights`` in turn."""
     sources = docs.select(F.col(quoted(source)).alias("source")).distinct()

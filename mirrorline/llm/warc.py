@@ -129,7 +129,8 @@ def write_archives(records: DataFrame, folder: str, revisit_bytes: int = REVISIT
     """Write (record_id, number, url, payload) to archives in ``folder``; returns their (path, size).
 
     Of records with equal payloads of at least ``revisit_bytes``, that with the largest ``number`` is
-    the response and the others revisit it.  Null payloads are written as empty ones, and null
+    the response and the others revisit it.  Ids and numbers may repeat: each payload is compared with equal ones only, and
+    rows that are equal in all three to the response are responses too.  Null payloads are written as empty ones, and null
     urls are left out.  ``folder`` is one that all executors reach.  Each attempt
     of a task writes files of its own, and only those of finished tasks are listed.
     """
@@ -138,8 +139,8 @@ def write_archives(records: DataFrame, folder: str, revisit_bytes: int = REVISIT
     large = records.where(F.octet_length("payload") >= revisit_bytes).select("record_id", "number", "digest")
     held = large.groupBy("digest").agg(F.max(F.struct("number", "record_id")).alias("held"), F.count("*").alias("n")).where("n > 1")
     revisits = large.join(held, "digest").where(F.struct("number", "record_id") != F.col("held"))
-    revisits = revisits.select("record_id", "number", F.col("held.record_id").alias("refers_to")).distinct()
-    rows = records.join(revisits, ["record_id", "number"], "left").select("record_id", "url", "payload", "digest", "refers_to")
+    revisits = revisits.select("record_id", "number", "digest", F.col("held.record_id").alias("refers_to")).distinct()
+    rows = records.join(revisits, ["record_id", "number", "digest"], "left").select("record_id", "url", "payload", "digest", "refers_to")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,18 @@ def test_archives_read_back_from_any_split(spark):
     assert warc.read_archives(warc.write_archives(records.limit(0), new_run_dir(spark, "test"))).collect() == []
 
 
+def test_every_payload_can_be_read_back_although_ids_repeat(spark):
+    texts = {name: name * 2000 for name in "abc"}  # made-up payloads
+    rows = [(5, "a"), (9, "a"), (5, "b"), (5, "c"), (5, "c"), (7, "c"), (7, "b"), (9, "a")]
+    records = spark.createDataFrame([(f"urn:p:{n}", n, None, texts[t]) for n, t in rows], "record_id string, number long, url string, payload string")
+    found = warc.read_archives(warc.write_archives(records, new_run_dir(spark, "test"))).collect()
+    held = {(r["record_id"], r["payload_digest"]): bytes(r["payload"]).decode() for r in found if r["record_type"] == "response"}
+    assert set(held.values()) == set(texts.values())
+    read = sorted((int(r["record_id"][6:]), held[r["refers_to"] or r["record_id"], r["payload_digest"]][0]) for r in found)
+    assert read == sorted(rows)
+    assert sorted((r["record_id"], r["refers_to"]) for r in found if r["refers_to"]) == [("urn:p:5", "urn:p:7")] * 3 + [("urn:p:5", "urn:p:9")]
+
+
 def test_magic_numbers_that_open_no_record_are_passed_over():
     digest = "da39a3ee5e6b4b0d3255bfef95601890afd80709"
     record = warc.encode_record("urn:a", None, b"", digest, None, "2024-01-01T00:00:00Z")
