@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from mirrorline.llm.decontaminate import find_benchmark_passages
 from mirrorline.llm.jaccard_join import link_similar
+from mirrorline.llm.joins import sent_if_few
 from mirrorline.llm.line_dedup import build_index, drop_repeated_lines
-from mirrorline.llm.mixing import mix_sources, repeating_weights
+from mirrorline.llm.mixing import repeat_by_mix, repeating_weights
 from mirrorline.llm.quality import ACCEPTED_SCORE, is_held_out, learn_quality, score_quality
-from mirrorline.llm.storage import materialize, packed, quoted
+from mirrorline.llm.storage import materialize, packed, unpacked
 from mirrorline.sources.files import read_table
 
 SIMILAR_PERCENT = 80
@@ -44,8 +45,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Rows that share a doc_id are one document, and stay or go together.  Those without a doc_id, and without words, stay.
     """
     groups = link_similar(docs, SIMILAR_PERCENT, SHINGLE_WORDS)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    copies = materialize(groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped")).distinct(), "near-copies")
+    boxed = docs.select("doc_id", packed(docs.columns))
+    return boxed.join(sent_if_few(copies), F.col("doc_id") == F.col("dropped"), "left_anti").select(*unpacked(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +62,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A column that has this name already is replaced.  Repeated rows are taken equally often.
     """
-    taken = mix_sources(docs, repeating_weights(docs)).where("copies > 0").dropDuplicates(["doc_id", "source"])
-    same = docs["doc_id"].eqNullSafe(taken["doc_id"]) & docs["source"].eqNullSafe(taken["source"])
-    columns = [docs[quoted(c)] for c in docs.columns if c != "copy"]
-    return docs.join(taken, same).select(*columns, F.explode(F.sequence(F.lit(1), taken["copies"])).alias("copy"))
+    return repeat_by_mix(docs, repeating_weights(docs))
 
 
 STAGES = [
