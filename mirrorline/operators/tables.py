@@ -15,7 +15,9 @@ with ``bucketBy``, and merges into it shuffle only the incoming rows.
 
 The scheme assumes one writer per table at a time.  It is not a transaction log.
 The public name is a view, so SQL that writes to it (``INSERT INTO``, ``TRUNCATE``) is
-refused; use the functions here instead.
+refused, unless the table was published with ``sql_writes``: its name is then a
+table of its own, which is switched to each new version by ``SET LOCATION``.
+Such statements change the current version in place.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 VERSION_PROPERTY = "mirrorline.version_path"
 VERSION_TABLE_PROPERTY = "mirrorline.version_table"
 VERSION_MARK = "__version_"
+SQL_WRITES_PROPERTY = "mirrorline.sql_writes"
 
 
 def ident(namespace: str, name: str) -> str:
@@ -62,6 +65,7 @@ def replace_table(
     bucket_by: Sequence[str] | None = None,
     buckets: int | None = None,
     in_place: bool = False,
+    sql_writes: bool = False,
 ) -> str:
     """Create ``namespace.name`` from ``df``, or replace its schema and rows.
 
@@ -73,11 +77,19 @@ def replace_table(
     later joins and merges on those keys read it without shuffling it.  Pass
     ``in_place`` for rows that lie by these buckets already, as after a merge into a
     bucketed table; they are then written without another shuffle.
+
+    With ``sql_writes`` users may change the rows by SQL on the public name.  A name
+    published so stays so when later calls replace it without buckets.
     """
     spark = df.sparkSession
+    if sql_writes and bucket_by:
+        raise ValueError("a bucketed table takes no SQL writes")
     if not bucket_by:
         path = write_version(df, namespace, name)
-        publish_versions(spark, namespace, {name: path})
+        if sql_writes and not takes_sql_writes(spark, namespace, name):
+            _create_for_sql(spark, namespace, name, path)
+        else:
+            publish_versions(spark, namespace, {name: path})
         return path
     version = uuid.uuid4().hex
     path = f"{namespace_location(spark, namespace)}/_versions/{_folder(name)}/{version}"
@@ -223,7 +235,7 @@ def row_count(spark: SparkSession, namespace: str, name: str) -> DataFrame:
 def drop_table(spark: SparkSession, namespace: str, name: str) -> None:
     """Remove the public name (and the catalog entry of a bucketed version); version folders stay on disk."""
     version_table = current_version_table(spark, namespace, name)
-    spark.sql(f"DROP VIEW IF EXISTS {ident(namespace, name)}")
+    _drop_name(spark, namespace, name)
     spark.sql(f"DROP TABLE IF EXISTS {ident(namespace, name)}")
     if version_table:
         spark.sql(f"DROP TABLE IF EXISTS {ident(namespace, version_table)}")
@@ -248,14 +260,73 @@ def reset_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(namespace)}{where}")
 
 
-def _publish(spark: SparkSession, namespace: str, name: str, path: str, table: str | None = None) -> None:
-    escaped = path.replace("\\", "\\\\").replace("'", "\\'")
-    props = f"'{VERSION_PROPERTY}' = '{escaped}'"
+def publish_table(spark: SparkSession, namespace: str, name: str, table: str, path: str, columns: Sequence[str]) -> None:
+    """Point the public name at the named columns of ``table``, a version that stays in the catalog when it is superseded."""
+    _publish(spark, namespace, name, path, table, columns)
+
+
+def escaped(text: str) -> str:
+    """Text as it is written between single quotes in Spark SQL."""
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def quoted(part: str) -> str:
+    """A name in backticks, whatever characters it holds."""
+    return _q(part)
+
+
+def _publish(
+    spark: SparkSession, namespace: str, name: str, path: str, table: str | None = None, columns: Sequence[str] | None = None
+) -> None:
+    if takes_sql_writes(spark, namespace, name):
+        if table is None and _same_columns(spark.table(ident(namespace, name)), spark.read.parquet(path)):
+            spark.sql(f"ALTER TABLE {ident(namespace, name)} SET LOCATION '{escaped(path)}'")
+            spark.catalog.refreshTable(ident(namespace, name))
+            return
+        if table is None:
+            _create_for_sql(spark, namespace, name, path)
+            return
+        _drop_name(spark, namespace, name)
+    props = f"'{VERSION_PROPERTY}' = '{escaped(path)}'"
     source = f"parquet.`{path}`"
     if table is not None:
         props += f", '{VERSION_TABLE_PROPERTY}' = '{table}'"
         source = ident(namespace, table)
-    spark.sql(f"CREATE OR REPLACE VIEW {ident(namespace, name)} TBLPROPERTIES ({props}) AS SELECT * FROM {source}")
+    spark.sql(f"CREATE OR REPLACE VIEW {ident(namespace, name)} TBLPROPERTIES ({props}) AS SELECT {', '.join(map(_q, columns or ())) or '*'} FROM {source}")
+
+
+def takes_sql_writes(spark: SparkSession, namespace: str, name: str) -> bool:
+    """Whether ``namespace.name`` was published for SQL statements that write to it."""
+    if not table_exists(spark, namespace, name):
+        return False
+    return any(r[0] == SQL_WRITES_PROPERTY for r in spark.sql(f"SHOW TBLPROPERTIES {ident(namespace, name)}").collect())
+
+
+def _same_columns(a: DataFrame, b: DataFrame) -> bool:
+    return [(f.name, f.dataType) for f in a.schema.fields] == [(f.name, f.dataType) for f in b.schema.fields]
+
+
+def _create_for_sql(spark: SparkSession, namespace: str, name: str, path: str) -> None:
+    """Make the public name a table over the version in ``path``.
+
+    The name is missing for a moment if it was another kind of table, or had other columns.
+    """
+    _drop_name(spark, namespace, name)
+    spark.catalog.createTable(ident(namespace, name), source="parquet", schema=spark.read.parquet(path).schema)
+    spark.sql(f"ALTER TABLE {ident(namespace, name)} SET TBLPROPERTIES ('{SQL_WRITES_PROPERTY}' = 'true')")
+    spark.sql(f"ALTER TABLE {ident(namespace, name)} SET LOCATION '{escaped(path)}'")
+    spark.catalog.refreshTable(ident(namespace, name))
+
+
+def _drop_name(spark: SparkSession, namespace: str, name: str) -> None:
+    """Remove the public name and leave the files of its version."""
+    if takes_sql_writes(spark, namespace, name):
+        # Dropping a table deletes the folder it points at, so it is pointed at a new one first.
+        nowhere = f"{namespace_location(spark, namespace)}/_versions/{_folder(name)}/{uuid.uuid4().hex}"
+        spark.sql(f"ALTER TABLE {ident(namespace, name)} SET LOCATION '{escaped(nowhere)}'")
+        spark.sql(f"DROP TABLE {ident(namespace, name)}")
+    else:
+        spark.sql(f"DROP VIEW IF EXISTS {ident(namespace, name)}")
 
 
 def _folder(name: str) -> str:
