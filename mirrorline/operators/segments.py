@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorline.operators import merge
@@ -53,15 +53,40 @@ def merge_segmented(source: DataFrame, namespace: str, name: str, key: str) -> l
     touched = [r[0] for r in source.select(number.alias("n")).distinct().collect()]
     if not touched:
         return []
-    in_touched = F.lit(False)
-    for n in touched:
-        in_touched = in_touched | F.col(SEGMENT).eqNullSafe(F.lit(n).cast("int"))
-    old = merge.add_missing_columns(stored.where(in_touched).drop(SEGMENT), source)
+    old = merge.add_missing_columns(stored.where(_within(touched)).drop(SEGMENT), source)
     kept = {n: path for n, path in folders.items() if n not in touched}
     _publish(merge.upsert(old, source, [key], check=False), namespace, name, key, cuts, kept)
     return sorted(touched, key=lambda n: (n is None, n))
 
 
+def replace_keys(
+    spark: SparkSession, namespace: str, name: str, key: str, rows: DataFrame, group: Column, groups: DataFrame
+) -> list[int | None]:
+    """Put ``rows`` in place of all rows whose ``group`` (an expression over the key) is among ``groups``, a table of one column.
+
+    Returns the segments written again: those that hold such rows now, or get new ones.
+    """
+    version = tb.current_version_table(spark, namespace, name)
+    folders, cuts = segment_folders(spark, namespace, version), _cuts(spark, namespace, version)
+    stored = spark.table(tb.ident(namespace, version))
+    rows = tb.stage(rows, namespace, name)
+    listed = groups.toDF("_group")
+    gone = group.eqNullSafe(F.col("_group"))
+    number = range_number(F.col(tb.quoted(key)), cuts).cast("int")
+    touched = stored.join(listed, gone, "left_semi").select(SEGMENT).union(rows.select(number)).distinct()
+    touched = [r[0] for r in touched.collect()]
+    left = stored.where(_within(touched)).join(listed, gone, "left_anti").drop(SEGMENT)
+    kept = {n: path for n, path in folders.items() if n not in touched}
+    _publish(left.unionByName(rows), namespace, name, key, cuts, kept)
+    return sorted(touched, key=lambda n: (n is None, n))
+
+
+def _within(numbers: Sequence[int | None]) -> Column:
+    """Whether a stored row lies in one of the numbered segments; only their folders are read."""
+    column, known = F.col(SEGMENT), [n for n in numbers if n is not None]
+    return column.isin(known) | column.isNull() if None in numbers else column.isin(known)
+
+
 def read_with_origin(spark: SparkSession, namespace: str, name: str) -> DataFrame:
     """The replica's rows, with ``rewritten``: whether the last merge (or the creation) wrote their file."""
     version = tb.current_version_table(spark, namespace, name)

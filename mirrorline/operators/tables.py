@@ -265,6 +265,14 @@ def publish_table(spark: SparkSession, namespace: str, name: str, table: str, pa
     _publish(spark, namespace, name, path, table, columns)
 
 
+def replace_with_view(spark: SparkSession, namespace: str, name: str, properties: Mapping[str, str], query: str) -> None:
+    """Make the public name a view of ``query``, whatever it was before."""
+    if takes_sql_writes(spark, namespace, name):
+        _drop_name(spark, namespace, name)
+    listed = ", ".join(f"'{escaped(k)}' = '{escaped(v)}'" for k, v in properties.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {ident(namespace, name)} TBLPROPERTIES ({listed}) AS {query}")
+
+
 def escaped(text: str) -> str:
     """Text as it is written between single quotes in Spark SQL."""
     return text.replace("\\", "\\\\").replace("'", "\\'")

@@ -7,6 +7,8 @@ specimen rows by site id.  Aggregations by site use partial aggregation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from mirrorline.functions.names import qualify_name
 from mirrorline.functions.time import seconds_between, utc_month
 from mirrorline.operators import lookup
 from mirrorline.operators import tables as tb
+from mirrorline.operators.ranges import balanced_ranges, read_by_ranges
+from mirrorline.operators.references import Reference, copy_with_references
 from mirrorline.sources.files import query_views, read_table
 from mirrorline.workspace import new_namespace
 
@@ -326,3 +330,55 @@ def foreign_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         "site.site_id": read_table(spark, data_dir, "site").select(F.col("site_id").cast("bigint").alias("v")),
     }
     return containment(cols)
+
+
+READ_RANGES = 8
+RANGE_KEYS = {"specimen": "accession", "specimen_changes": "id", "assay_result": "specimen_id"}
+
+
+def balanced_read_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read three tables in ranges of about equal row counts by a text key, a skewed key and one with a very frequent value.
+
+    Per table and range: the least and greatest key in it, and the rows that its read returned.
+    """
+    parts = []
+    for table, key in RANGE_KEYS.items():
+        rows = read_table(spark, data_dir, table).select(key)
+        read = read_by_ranges(rows, key, balanced_ranges(rows, key, READ_RANGES))
+        found = read.groupBy("range_no").agg(F.min(key).cast("string").alias("lower"), F.max(key).cast("string").alias("upper"), F.count(F.lit(1)).alias("row_count"))
+        parts.append(found.select(F.lit(table).alias("table_name"), "range_no", "lower", "upper", "row_count"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+TEST_COPY_SHARE = 100
+COPY_REFERENCES = [
+    Reference("assay_result", "specimen_id", "specimen", "id"),
+    Reference("specimen", "parent_id", "specimen", "id"),
+    Reference("specimen", "site_id", "site", "site_id"),
+]
+
+
+def small_replica_with_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a test copy that starts from a hundredth of the results and holds all specimens, parents and sites they need; rows per key."""
+    names = {"assay_result": "result_id", "specimen": "id", "site": "site_id"}
+    source = {name: read_table(spark, data_dir, name) for name in names}
+    chosen = {"assay_result": source["assay_result"].where(F.col("result_id") % TEST_COPY_SHARE == 0)}
+    ns = new_namespace(spark, "small_replica")
+    parts = []
+    for name, rows in copy_with_references(source, chosen, COPY_REFERENCES).items():
+        tb.replace_table(rows, ns, name)
+        copied = spark.table(tb.ident(ns, name)).groupBy(F.col(names[name]).cast("long").alias("row_key")).agg(F.count(F.lit(1)).alias("row_count"))
+        parts.append(copied.select(F.lit(name).alias("table_name"), "row_key", "row_count"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+SMALL_REPLICA_WITH_REFERENCES_SQL = """
+WITH RECURSIVE r AS (SELECT * FROM assay_result WHERE result_id % 100 = 0),
+needed(id) AS (
+  SELECT id FROM specimen WHERE id IN (SELECT specimen_id FROM r)
+  UNION SELECT p.id FROM needed n JOIN specimen s ON s.id = n.id JOIN specimen p ON p.id = s.parent_id),
+s AS (SELECT * FROM specimen WHERE id IN (SELECT id FROM needed))
+SELECT 'assay_result' AS table_name, result_id AS row_key, count(*) AS row_count FROM r GROUP BY ALL
+UNION ALL SELECT 'specimen', id, count(*) FROM s GROUP BY ALL
+UNION ALL SELECT 'site', CAST(site_id AS BIGINT), count(*) FROM site WHERE site_id IN (SELECT site_id FROM s) GROUP BY ALL
+"""

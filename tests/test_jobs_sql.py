@@ -32,6 +32,7 @@ CASES = [
     (specimen.qualify_table_name, specimen.QUALIFY_TABLE_NAME_SQL),
     (specimen.sql_over_named_views, specimen.SQL_OVER_NAMED_VIEWS_SQL),
     (specimen.parallel_read_bounds, specimen.PARALLEL_READ_BOUNDS_SQL),
+    (specimen.small_replica_with_references, specimen.SMALL_REPLICA_WITH_REFERENCES_SQL),
     (specimen.validate_specimen_snapshot, specimen.VALIDATE_SPECIMEN_SNAPSHOT_SQL),
     (results.latest_result_versions, results.LATEST_RESULT_VERSIONS_SQL),
     (results.results_wide_panel, results.RESULTS_WIDE_PANEL_SQL),

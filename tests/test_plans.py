@@ -60,3 +60,18 @@ def test_no_python_udf_in_plans(spark, sf_dir, job):
     text = plan_text(job(spark, sf_dir))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in text
+
+
+def test_read_ranges_hold_at_most_an_eighth_of_the_rows(spark, table_dir):
+    rows = specimen.balanced_read_ranges(spark, table_dir).collect()
+    for table, key in specimen.RANGE_KEYS.items():
+        keys = [r[0] for r in spark.read.parquet(f"{table_dir}/{table}.parquet").select(key).collect()]
+        filled = [k for k in keys if k is not None]
+        found = sorted((r for r in rows if r["table_name"] == table), key=lambda r: r["range_no"])
+        assert sum(r["row_count"] for r in found) == len(keys) and [r["range_no"] for r in found] == list(range(len(found)))
+        ranges = [r for r in found if r["lower"] is not None]
+        assert len(ranges) <= 16 and found[: len(ranges)] == ranges
+        for r in ranges:
+            low, high = (r["lower"], r["upper"]) if table == "specimen" else (int(r["lower"]), int(r["upper"]))
+            assert r["row_count"] == sum(low <= k <= high for k in filled)
+            assert r["row_count"] <= len(filled) / 8 or low == high
