@@ -68,6 +68,8 @@ _NEARLY_ALL = 0.9
 _DEEPEST = 8
 _NEXT_TO = 1.0
 _SAME_PARENT = 0.5
+_NOTHING = 1e-12
+_CLEAR = 1.5  # the least score of a page's best block
 
 
 class Block(NamedTuple):
@@ -266,11 +268,56 @@ def content_score(block: Block) -> float:
     return score + 0.5 * block.heading
 
 
+def page_scores(blocks: Sequence[Block]) -> list[float]:
+    """The score of each block, judged against the rest of its page.
+
+    Where no element is named as content, short texts are all that a page has to say: the scores of its plain blocks are raised by the same
+    amount, so that the best of them counts as content.  Lists of links stay far below it.
+    """
+    scores = [content_score(b) for b in blocks]
+    if any(b.region == "content" for b in blocks):
+        return scores
+    best = max((s for s, b in zip(scores, blocks) if b.region == "" and b.link_share < 0.5 and any(map(str.isalnum, b.text))), default=_CLEAR)
+    return [s + max(0.0, _CLEAR - best) * (b.region == "") for s, b in zip(scores, blocks)]
+
+
+def _push(source: int, labels: list[bool | None], scores: list[float], near: dict[int, dict[int, float]]) -> None:
+    """Send what a content node has left to the nearest boilerplate nodes that its ties reach.
+
+    Once none is in reach, no later flow can leave the nodes that are, so all of them are content for good.
+    """
+    while scores[source] > _NOTHING and labels[source] is None:
+        came_from: dict[int, int | None] = {source: None}
+        queue, end = deque([source]), None
+        while queue and end is None:
+            node = queue.popleft()
+            for other, room in near[node].items():
+                if room > _NOTHING and other not in came_from and labels[other] is None:
+                    came_from[other] = node
+                    if scores[other] < -_NOTHING:
+                        end = other
+                        break
+                    queue.append(other)
+        if end is None:
+            for node in came_from:
+                labels[node] = True
+            return
+        path = [end]
+        while (before := came_from[path[-1]]) is not None:
+            path.append(before)
+        flow = min(scores[source], -scores[end], *(near[a][b] for b, a in zip(path, path[1:])))
+        scores[source] -= flow
+        scores[end] += flow
+        for b, a in zip(path, path[1:]):
+            near[a][b] -= flow
+            near[b][a] += flow
+
+
 def minimum_cut(scores: Sequence[float], ties: Iterable[tuple[int, int, float]]) -> list[bool]:
     """Label nodes so that the sum of going against scores and of ties (a, b, strength) between unlike nodes is smallest.
 
     A node whose score outweighs all its ties has its label from the start.  The others
-    form a flow network, in which augmenting paths are followed until no more flow fits.
+    form a flow network, in which augmenting paths are followed from one node after the other until no more flow fits.
     """
     near: dict[int, dict[int, float]] = defaultdict(dict)
     for a, b, strength in ties:
@@ -286,32 +333,8 @@ def minimum_cut(scores: Sequence[float], ties: Iterable[tuple[int, int, float]])
                 del near[other][node]
                 scores[other] += strength if labels[node] else -strength
                 waiting.append(other)
-    open_nodes = [n for n, label in enumerate(labels) if label is None]
-    while open_nodes:
-        came_from: dict[int, int | None] = {n: None for n in open_nodes if scores[n] > 1e-12}
-        queue, end = deque(came_from), None
-        while queue and end is None:
-            node = queue.popleft()
-            for other, room in near[node].items():
-                if room > 1e-12 and other not in came_from:
-                    came_from[other] = node
-                    if scores[other] < -1e-12:
-                        end = other
-                        break
-                    queue.append(other)
-        if end is None:
-            for n in open_nodes:
-                labels[n] = n in came_from
-            break
-        path = [end]
-        while (before := came_from[path[-1]]) is not None:
-            path.append(before)
-        flow = min(scores[path[-1]], -scores[end], *(near[a][b] for b, a in zip(path, path[1:])))
-        scores[path[-1]] -= flow
-        scores[end] += flow
-        for b, a in zip(path, path[1:]):
-            near[a][b] -= flow
-            near[b][a] += flow
+    for node in range(len(scores)):
+        _push(node, labels, scores, near)
     return [bool(label) for label in labels]
 
 
@@ -323,7 +346,7 @@ def main_text(html: str) -> str:
         if block.parent in last:
             ties.append((last[block.parent], i, _SAME_PARENT))
         last[block.parent] = i
-    labels = minimum_cut([content_score(b) for b in blocks], ties)
+    labels = minimum_cut(page_scores(blocks), ties)
     return "\n".join(b.text for b, is_content in zip(blocks, labels) if is_content)
 
 

@@ -1,5 +1,6 @@
 import itertools
 import random
+import time
 
 import pytest
 
@@ -56,6 +57,30 @@ def test_words_in_names_do_not_hide_the_article(html, text):
     assert main_text(html) == text
 
 
+# Made-up pages without an element for their content, whose texts are short.
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<h1>About us</h1><p>We bake bread.</p><p>Open daily.</p><p>Come in</p>", "About us\nWe bake bread.\nOpen daily.\nCome in"),
+        ("<div><a href=/>Home</a> <a href=/b>Blog</a></div><div><h2>Soup</h2><ul><li>2 carrots<li>1 onion</ul><p>Boil it all.</p></div><div class=footer>By me</div>", "Soup\n2 carrots\n1 onion\nBoil it all."),
+        ("Hello", "Hello"), ("<ul><li><a href=a>One</a><li><a href=b>Two</a></ul>", ""), ("<div>|</div>", ""),
+        (f"<article><p>{LONG}</p></article><div>Hello</div>", LONG),
+    ],
+)
+def test_short_plain_pages_keep_their_text(html, text):
+    assert main_text(html) == text
+
+
+def test_time_grows_in_proportion_to_the_page():
+    def seconds(size):
+        page = "".join(f"<p>Some words, {k} of them, in a row here{'.' * (k % 3 == 0)}</p><div><a href=x>Link {k}</a> and text</div>" for k in range(size))
+        start = time.process_time()
+        main_text(page)
+        return time.process_time() - start
+
+    assert min(seconds(8000) for _ in range(3)) < 25 * min(seconds(800) for _ in range(3))
+
+
 # Made-up pages, with elements deliberately left open.
 @pytest.mark.parametrize("name", ["button", "select", "svg", "object", "video", "audio", "canvas", "noscript", "template"])
 def test_open_elements_do_not_end_the_page(name):
