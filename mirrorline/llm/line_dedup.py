@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorline.llm.joins import join_counted
+from mirrorline.llm.joins import join_counted, sent_if_few
 from mirrorline.llm.storage import map_batches, materialize, packed, quoted, send_library, unpacked
 from mirrorline.llm.text import LOWER, WHITESPACE, mix, slices
 from mirrorline.sources.files import read_table
@@ -30,6 +30,7 @@ _SLOTS = 4
 _MOST_MOVES = 500
 _KEYS_IN_SHARD = 200_000
 _MOST_FILTER_BYTES = 32 << 20
+_REFERENCES_AT_ONCE = 1_000_000
 
 
 class CuckooFilter:
@@ -98,10 +99,7 @@ class CuckooFilter:
 
 @dataclass(frozen=True)
 class LineIndex:
-    """``references`` (key, doc), ``counts`` (key, n_docs, keeper) and ``filters`` (shard, filter) of repeated lines.
-
-    A null filter stands for a shard that is full: all its lines go to the exact tables.
-    """
+    """``references`` (key, doc), ``counts`` (key, n_docs, keeper) and ``filters`` (shard, filter) of repeated lines."""
 
     references: DataFrame
     counts: DataFrame
@@ -154,7 +152,7 @@ def _as_words(keys: pa.Array) -> np.ndarray:
 
 
 def _update_filters(changes: DataFrame, filters: DataFrame) -> DataFrame:
-    """Apply (shard, key, added) to the filters.  Each key comes once, so shards are even."""
+    """Apply (shard, key, added) to the filters.  Each key comes once, so shards are even.  A shard that got full has a null filter."""
     send_library(changes.sparkSession)
 
     def update(changed: pa.Table, held: pa.Table) -> pa.Table:
@@ -175,11 +173,15 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text", min_do
     """Index the lines of ``docs``.  Rows that share a key count as one document; those without a key are not counted."""
     references = materialize(_references(docs, key, text), "line-references")
     counts = materialize(_count(references.distinct() if _has_repeats(docs, key) else references), "line-counts")
+    return LineIndex(references, counts, *_build_filters(counts, min_docs), min_docs)
+
+
+def _build_filters(counts: DataFrame, min_docs: int) -> tuple[DataFrame, int]:
+    """Filters over all repeated lines, half empty, and how many shards they have."""
     repeated = counts.where(F.col("n_docs") >= min_docs)
     shards = max(1, -(-repeated.count() // _KEYS_IN_SHARD))
-    none = docs.sparkSession.createDataFrame([], "shard int, filter binary")
-    filters = materialize(_update_filters(repeated.select(_shard(shards), "key", F.lit(True).alias("added")), none), "line-filters")
-    return LineIndex(references, counts, filters, shards, min_docs)
+    none = counts.sparkSession.createDataFrame([], "shard int, filter binary")
+    return materialize(_update_filters(repeated.select(_shard(shards), "key", F.lit(True).alias("added")), none), "line-filters"), shards
 
 
 def _has_repeats(docs: DataFrame, key: str) -> bool:
@@ -194,8 +196,11 @@ def _change_index(index: LineIndex, references: DataFrame, touched: DataFrame) -
     was, now = F.coalesce("was", F.lit(False)), F.coalesce("is", F.lit(False))
     changes = before.join(after, "key", "full").where(was != now).select(_shard(index.shards), "key", now.alias("added"))
     counts = materialize(index.counts.join(touched, "key", "left_anti").unionByName(counted), "line-counts")
-    filters = materialize(_update_filters(changes, index.filters), "line-filters")
-    return LineIndex(references, counts, filters, index.shards, index.min_docs)
+    filters, shards = materialize(_update_filters(changes, index.filters), "line-filters"), index.shards
+    if not filters.where("filter is null").isEmpty():
+        # The lines have outgrown a shard.  That takes about twice as many, so building all filters anew is rare.
+        filters, shards = _build_filters(counts, index.min_docs)
+    return LineIndex(references, counts, filters, shards, index.min_docs)
 
 
 def add_documents(index: LineIndex, docs: DataFrame, key: str = "doc_id", text: str = "text") -> LineIndex:
@@ -216,12 +221,11 @@ def remove_documents(index: LineIndex, doc_ids: DataFrame, key: str = "doc_id")
 def _maybe_repeated(index: LineIndex) -> DataFrame:
     """The references whose lines pass the filters.
 
-    The filters are sent to all tasks if their measured size allows; otherwise all
-    references go on to the exact tables, which decide in any case.
+    Filters are sent to all tasks if their measured size allows.  Larger ones go shard by shard to the tasks that hold the shard's references.
     """
-    full, size = index.filters.agg(F.count(F.when(F.col("filter").isNull(), 1)), F.sum(F.octet_length("filter"))).first()
-    if full or (size or 0) > _MOST_FILTER_BYTES:
-        return index.references
+    references = index.references.select("key", "doc", _shard(index.shards))
+    if (index.filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0) > _MOST_FILTER_BYTES:
+        return _pass_by_shard(index, references)
     spark = index.references.sparkSession
     filters = spark.sparkContext.broadcast({r["shard"]: bytes(r["filter"]) for r in index.filters.collect()})
 
@@ -236,7 +240,28 @@ def _maybe_repeated(index: LineIndex) -> DataFrame:
                     found[at] = known.contains(keys[at])
                 yield batch.filter(pa.array(found)).select(["key", "doc"])
 
-    return map_batches(index.references.select("key", "doc", _shard(index.shards)), passing, "key binary, doc long")
+    return map_batches(references, passing, "key binary, doc long")
+
+
+def _pass_by_shard(index: LineIndex, references: DataFrame) -> DataFrame:
+    """The (key, doc, shard) that pass, each met by its own shard's filter.
+
+    A shard with many references, as a very common line brings, is split by document, and each part gets a copy of the filter.
+    """
+    send_library(references.sparkSession)
+    sizes = index.counts.groupBy(_shard(index.shards)).agg(F.ceil(F.sum("n_docs") / _REFERENCES_AT_ONCE).cast("int").alias("parts"))
+    filters = materialize(index.filters.join(sizes, "shard"), "sized-filters")
+    part = F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int").alias("part")
+    parted = references.join(sent_if_few(filters.select("shard", "parts")), "shard").select("shard", part, "key", "doc")
+    copies = filters.select("shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "filter")
+
+    def passing(rows: pa.Table, held: pa.Table) -> pa.Table:
+        if rows.num_rows == 0:
+            return rows.select(["key", "doc"])
+        own = CuckooFilter.from_bytes(held.column("filter")[0].as_py())
+        return rows.select(["key", "doc"]).filter(pa.array(own.contains(_as_words(rows.column("key").combine_chunks()))))
+
+    return parted.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part")).applyInArrow(passing, "key binary, doc long")
 
 
 def drop_repeated_lines(docs: DataFrame, index: LineIndex, key: str = "doc_id", text: str = "text") -> DataFrame:

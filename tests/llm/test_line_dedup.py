@@ -46,13 +46,27 @@ def test_adding_and_removing_documents(spark):
     assert cleaned(table(spark, left), index) == plain(left)
 
 
-def test_full_filters_leave_it_to_the_exact_tables(spark, monkeypatch):
+def test_filters_of_any_size_keep_single_lines_from_the_exact_tables(spark, monkeypatch):
     docs = texts()
-    index = lines.build_index(table(spark, docs))
+    monkeypatch.setattr(lines, "_KEYS_IN_SHARD", 2)
     monkeypatch.setattr(lines, "_MOST_FILTER_BYTES", 0)
+    monkeypatch.setattr(lines, "_REFERENCES_AT_ONCE", 7)
+    index = lines.build_index(table(spark, docs))
+    assert index.shards > 1
+    repeated = {bytes(r["key"]) for r in index.counts.where("n_docs >= 5").collect()}
+    assert {bytes(r["key"]) for r in lines._maybe_repeated(index).collect()} == repeated
     assert cleaned(table(spark, docs), index) == plain(docs)
 
 
+def test_filters_grow_with_the_index(spark, monkeypatch):
+    monkeypatch.setattr(lines, "_KEYS_IN_SHARD", 100)
+    made = lambda low, high: {d: "\n".join(f"line {k} is held by five documents and long enough" for k in range(low, high)) for d in range(5)}
+    index = lines.build_index(table(spark, {d + 10: t for d, t in made(0, 5).items()}))
+    index = lines.add_documents(index, table(spark, made(5, 400)))
+    assert index.shards == 4 and index.filters.where("filter is null").isEmpty()
+    assert {bytes(r["key"]) for r in lines._maybe_repeated(index).collect()} == {bytes(r["key"]) for r in index.counts.collect()}
+
+
 def test_empty_table(spark):
     docs = table(spark, {1: "x"}).limit(0)
     assert cleaned(docs, lines.build_index(docs)) == {}
