@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 _HASH_BYTES = 1 << 20
 
 WHITESPACE = bytes([0x20, *range(0x09, 0x0E)])
