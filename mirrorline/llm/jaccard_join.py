@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorline.llm.components import connected_components
-from mirrorline.llm.storage import map_batches, materialize, quoted
+from mirrorline.llm.storage import discard, map_batches, materialize, quoted
 from mirrorline.llm.text import WHITESPACE, mix, shingle_sets, slices, texts_of
 from mirrorline.sources.files import read_table
 
@@ -115,7 +115,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int,
                 similar = [100 * n >= percent * (x.size + y.size - n) for n, x, y in zip(common, *sides)]
                 yield part.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    return map_batches(pairs.select("a", "b", "text_a", "text_b"), compare, "a long, b long")
+    found = materialize(map_batches(pairs.select("a", "b", "text_a", "text_b"), compare, "a long, b long"), "links")
+    discard(near)
+    return found
 
 
 def link_similar(docs: DataFrame, percent: int, width: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -141,18 +143,19 @@ def link_similar(docs: DataFrame, percent: int, width: int, key: str = "doc_id",
     fits = _may_link(percent, F.col("size"), F.col("place"), F.col("central.size"), F.col("central.place"))
     pairs = postings.where((F.col("doc") != F.col("central.doc")) & fits)
     pairs = pairs.select(F.least("doc", "central.doc").alias("a"), F.greatest("doc", "central.doc").alias("b")).distinct()
-    links = materialize(_verified(pairs, sets, texts, percent, width), "central-links")
+    links = _verified(pairs, sets, texts, percent, width)
 
     groups = connected_components(links).withColumnRenamed("node", "doc")
     grouped = postings.drop("central").join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     grouped = materialize(grouped, "grouped-shingles")
+    discard(postings)
     apart = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     grouped = grouped.join(apart.select("shingle"), "shingle", "left_semi")
     x, y = grouped.alias("x"), grouped.alias("y")
     fits = _may_link(percent, F.col("x.size"), F.col("x.place"), F.col("y.size"), F.col("y.place"))
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.doc") < F.col("y.doc")) & fits)
     pairs = pairs.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
-    further = materialize(_verified(pairs, sets, texts, percent, width), "further-links")
+    further = _verified(pairs, sets, texts, percent, width)
 
     components = connected_components(links.unionByName(further)).withColumnRenamed("node", "doc")
     classes = classes.join(components, "doc", "left").select(*same, F.coalesce("component", "doc").alias("component"))
