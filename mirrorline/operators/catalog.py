@@ -125,3 +125,40 @@ def replica_faults(replica_columns: DataFrame, source_columns: DataFrame) -> Dat
     return both.withColumn("fault", fault).where(F.col("fault").isNotNull()).select(
         *key, "fault", "implied_type", "replica_type"
     )
+
+
+# Types that widen into each other, narrowest first.
+WIDENING = (
+    ("smallint", "integer", "bigint", "numeric"),
+    ("real", "double precision"),
+    ("date", "timestamp without time zone", "timestamp with time zone"),
+)
+
+
+def common_schema(tables: DataFrame, columns: DataFrame, schema: str = "public") -> DataFrame:
+    """Columns of one shared replica for the base tables of equal name in many databases.
+
+    A column that any of the relations has in its latest capture is kept.  ``common_type`` is
+    the type they agree on, else the widest if all of them widen into it, else ``text``.  A column
+    that some relation lacks, or that may be null in one, is nullable.
+    """
+    named = base_tables(tables, schema).select("table_oid", "table_name").distinct()
+    all_of_name = named.groupBy("table_name").agg(F.count(F.lit(1)).alias("_all"))
+    held = latest_capture(columns).select("table_oid", "column_name", "data_type", "is_nullable").join(named, "table_oid")
+    places = [F.array_position(F.array(*map(F.lit, chain)), F.col("data_type")) for chain in WIDENING]
+    grouped = held.groupBy("table_name", "column_name").agg(
+        F.count_distinct("table_oid").alias("relations"),
+        F.min("data_type").alias("_low"),
+        F.max("data_type").alias("_high"),
+        F.bool_or(~F.col("is_nullable").eqNullSafe("NO")).alias("_null"),
+        *[f(p).alias(f"{name}{i}") for i, p in enumerate(places) for name, f in (("_least", F.min), ("_most", F.max))],
+    )
+    common = F.when(F.col("_low") == F.col("_high"), F.col("_low"))
+    for i, chain in enumerate(WIDENING):
+        widest = F.element_at(F.array(*map(F.lit, chain)), F.greatest(F.col(f"_most{i}"), F.lit(1)).cast("int"))
+        common = common.when(F.col(f"_least{i}") > 0, widest)
+    lacking = F.col("_all") - F.col("relations")
+    return grouped.join(all_of_name, "table_name").select(
+        "table_name", "column_name", "relations", lacking.alias("lacking"),
+        common.otherwise(F.lit("text")).alias("common_type"), ((lacking > 0) | F.col("_null")).alias("nullable"),
+    )

@@ -4,6 +4,7 @@
 * ``catalog``   - jobs over stored catalog captures
 * ``changes``   - change-feed jobs: replays, quarantine, apply, as-of, history, lag and volume reports
 * ``specimen``  - specimen and site jobs: lookups, checks, profiles, samples, JSON fields
+* ``analyst_data`` - specimens without identifiers, typed JSON columns, a clustered replica
 * ``results``   - result jobs: current versions, panels, QC statistics, facts, quantiles
 * ``family``    - aliquot families from parent links
 * ``settings``  - layered cluster settings

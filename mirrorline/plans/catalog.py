@@ -222,3 +222,34 @@ SELECT table_oid,
        substr(table_schema || '.' || table_name, strpos(table_schema || '.' || table_name, '.') + 1) AS bare_name
 FROM source_tables
 """
+
+
+def common_schema_across_databases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table name and column, how one replica could hold the tables of that name from all databases."""
+    tables = read_table(spark, data_dir, "source_tables")
+    return cat.common_schema(tables, read_table(spark, data_dir, "source_columns"))
+
+
+COMMON_SCHEMA_ACROSS_DATABASES_SQL = """
+WITH t AS (SELECT DISTINCT table_oid, table_name FROM source_tables
+           WHERE table_schema = 'public' AND table_type = 'BASE TABLE'),
+n AS (SELECT table_name, count(*) AS relations FROM t GROUP BY table_name),
+c AS (SELECT t.table_name, c.* EXCLUDE (table_name) FROM source_columns c JOIN t ON c.table_oid = t.table_oid
+      WHERE captured_at = (SELECT max(captured_at) FROM source_columns m WHERE m.table_oid = c.table_oid)),
+g AS (SELECT table_name, column_name, count(DISTINCT table_oid) AS relations,
+        list_distinct(list(data_type)) AS types, bool_or(is_nullable IS DISTINCT FROM 'NO') AS n
+      FROM c GROUP BY ALL)
+SELECT g.table_name, g.column_name, g.relations, n.relations - g.relations AS lacking,
+  CASE WHEN len(types) = 1 THEN types[1]
+    WHEN len(list_filter(types, lambda x: x NOT IN ('smallint', 'integer', 'bigint', 'numeric'))) = 0 THEN
+      CASE WHEN list_contains(types, 'numeric') THEN 'numeric' WHEN list_contains(types, 'bigint') THEN 'bigint'
+        ELSE 'integer' END
+    WHEN len(list_filter(types, lambda x: x NOT IN ('real', 'double precision'))) = 0 THEN 'double precision'
+    WHEN len(list_filter(types, lambda x: x NOT IN
+      ('date', 'timestamp without time zone', 'timestamp with time zone'))) = 0 THEN
+      CASE WHEN list_contains(types, 'timestamp with time zone') THEN 'timestamp with time zone'
+        ELSE 'timestamp without time zone' END
+    ELSE 'text' END AS common_type,
+  n.relations > g.relations OR g.n AS nullable
+FROM g JOIN n ON g.table_name = n.table_name
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mirrorline.functions.time import seconds_between, utc_date, utc_instant
 from mirrorline.operators import changes as ch
-from mirrorline.operators import merge
+from mirrorline.operators import merge, overlap
 from mirrorline.operators import tables as tb
 from mirrorline.sources.files import read_table
 from mirrorline.workspace import new_namespace
@@ -129,12 +129,22 @@ FROM latest WHERE op IN ('I', 'U')
 APPLY_SPECIMEN_CHANGES_SQL = _APPLY_SQL_TEMPLATE.format(where="")
 
 
+def specimen_at(spark: SparkSession, data_dir: str, at: str) -> DataFrame:
+    """The replica as it stood at a UTC time: snapshot plus changes committed by then."""
+    return _apply(spark, data_dir, as_of=at)
+
+
+def specimen_at_sql(at: str) -> str:
+    """The result of :func:`specimen_at` in SQL."""
+    return _APPLY_SQL_TEMPLATE.format(where=f"AND committed_at <= TIMESTAMPTZ '{at}+00'")
+
+
 def specimen_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replica as it stood at 2025-07-01 00:00 UTC: snapshot plus changes committed by then."""
-    return _apply(spark, data_dir, as_of=AS_OF)
+    """The replica as it stood at 2025-07-01 00:00 UTC."""
+    return specimen_at(spark, data_dir, AS_OF)
 
 
-SPECIMEN_AS_OF_SQL = _APPLY_SQL_TEMPLATE.format(where=f"AND committed_at <= TIMESTAMPTZ '{AS_OF}+00'")
+SPECIMEN_AS_OF_SQL = specimen_at_sql(AS_OF)
 
 
 def specimen_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,3 +403,14 @@ SELECT lower(trim(status)) AS status, count(*) AS intervals,
   max((epoch_us(valid_to) - epoch_us(valid_from)) / 3600e6) AS max_hours
 FROM h WHERE NOT is_deleted AND valid_to IS NOT NULL GROUP BY 1
 """
+
+
+def changed_specimen_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Specimens changed per month, and how many of them changed again in the next month or did not.
+
+    The feed is read once, into one stored sketch per day; the counts come from the
+    sketches alone and are within a few percent of the exact ones.
+    """
+    ns = new_namespace(spark, "change_sketches")
+    tb.replace_table(overlap.daily_key_sketches(read_table(spark, data_dir, "specimen_changes")), ns, "changed_by_day")
+    return overlap.overlap_with_next_month(spark.table(tb.ident(ns, "changed_by_day")))
