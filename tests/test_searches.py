@@ -4,10 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mirrorline.operators import overlap, snapshots
+from mirrorline.operators import overlap, searches, snapshots
 from mirrorline.operators import tables as tb
 from mirrorline.operators.searches import count_matches, like_segments
 from mirrorline.plans import changes
@@ -32,6 +33,26 @@ def test_searches_find_what_trying_all_pairs_finds(spark):
     assert len(got) == len(want) and dict(got) == want
 
 
+def test_pieces_of_long_texts_are_found_in_every_section(monkeypatch):
+    monkeypatch.setattr(searches, "_CHARACTERS", 40)
+    words = "thawed shelf ordered amended comment redraw lot pending insufficient plasma".split()
+    text = " ".join(words * 3)
+    patterns = ["%" + "_".join((words * 2)[i : i + 3]) + "%" for i in range(10)] + ["%a%", "%"]
+    everything = np.full(1 << (searches._FILTER_BITS - 6), 2**64 - 1, np.uint64)
+    found = set()
+    for _, parts in searches._sections(["k"], [text]):
+        found.update(searches.text_pieces(parts, range(len(searches.SHAPES)), everything)[1].tolist())
+    assert all(searches.pattern_pieces(p)[1] <= found for p in patterns)
+    assert not searches.pattern_pieces("%lot_lot%")[1] <= found
+
+
+def test_texts_are_never_broadcast(spark, sf_dir):
+    notes = read_table(spark, sf_dir, "specimen").select("notes")
+    asked = spark.createDataFrame([("%thawed_shelf%",), ("%a%",)], "pattern string")
+    plan = count_matches(notes, "notes", asked, "pattern")._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_invalid_escapes_are_refused():
     with pytest.raises(ValueError, match="invalid escape"):
         like_segments(r"a\b")
