@@ -31,7 +31,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -39,6 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mirrorline.functions.time import utc_date
 from mirrorline.operators import tables as tb
 from mirrorline.operators.changes import DEFAULT_ORDER, latest_per_key, split_bad_changes
+from mirrorline.operators.lookup import shuffle_partitions
 
 DEFAULT_WATERMARK = "7 days"
 # Partition columns of the deduplicated sink.
@@ -46,6 +47,8 @@ COMMIT_DAY = "_commit_day"
 STREAM_BATCH = "_stream_batch"
 # Folder name that Spark gives to a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# A commit day with more rows in a batch than this is written in several files.
+ROWS_PER_FILE = 500_000
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
@@ -78,7 +81,8 @@ class DedupeWriter:
     deduplicated within itself, then anti-joined with the sink rows of just the
     commit days it touches, so late replays are caught no matter how late they
     arrive and no row is ever dropped for lateness.  Folders of other days are neither
-    listed nor read.  Each batch overwrites only its own ``batch_id`` partitions, so
+    listed nor read.  A day's rows are brought together before they are written, so the number
+    of files follows the days and rows of a batch, not its tasks.  Each batch overwrites only its own ``batch_id`` partitions, so
     re-running a batch after a failure writes the same rows again instead of adding copies.
     """
 
@@ -91,18 +95,28 @@ class DedupeWriter:
         spark = batch.sparkSession
         columns = batch.columns
         fresh = batch.dropDuplicates([self.change_id]).withColumn(COMMIT_DAY, utc_date(self.event_time))
-        days = [r[0] for r in batch.select(utc_date(self.event_time)).distinct().collect()]
-        seen = self._existing(spark, days, batch_id)
+        days = dict(batch.groupBy(utc_date(self.event_time)).agg(F.count(F.lit(1))).collect())
+        seen = self._existing(spark, list(days), batch_id)
         if seen is not None:
             fresh = fresh.join(seen, self.change_id, "left_anti")
         (
             fresh.select(*columns, COMMIT_DAY, F.lit(batch_id).alias(STREAM_BATCH))
+            .repartition(shuffle_partitions(spark), COMMIT_DAY, self._file_of_day(days))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(COMMIT_DAY, STREAM_BATCH)
             .parquet(self.sink_path)
         )
 
+    def _file_of_day(self, days: dict) -> Column:
+        """Which of its day's files a row goes to; only crowded days have more than one."""
+        number = F.lit(0)
+        for day, rows in days.items():
+            if rows > ROWS_PER_FILE:
+                part = F.pmod(F.xxhash64(self.change_id), F.lit(rows // ROWS_PER_FILE + 1))
+                number = F.when(F.col(COMMIT_DAY).eqNullSafe(F.lit(day).cast("date")), part).otherwise(number)
+        return number
+
     def _existing(self, spark: SparkSession, days: list, batch_id: int) -> DataFrame | None:
         if not days:
             return None

@@ -87,6 +87,23 @@ def test_dedupe_batch_opens_only_its_own_days(spark):
     assert sorted(r["change_id"] for r in st.read_deduped(spark, sink).collect()) == [1, 2, 3, 4]
 
 
+def test_dedupe_writes_a_file_per_day_and_more_for_crowded_days(spark, monkeypatch):
+    monkeypatch.setattr(st, "ROWS_PER_FILE", 50, raising=False)
+    # Made-up changes: 20 on each of ten days, and 200 on another.
+    rows = [(i, T0 + timedelta(days=i % 10)) for i in range(200)] + [(i, T0 - timedelta(days=1)) for i in range(200, 400)]
+    sink = f"{new_run_dir(spark, 'dedupe-files')}/out"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        st.DedupeWriter(sink)(spark.createDataFrame(rows, "change_id long, committed_at timestamp"), 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    written = st.read_deduped(spark, sink)
+    files = [f.split(f"{st.COMMIT_DAY}=")[1][:10] for f in written.inputFiles()]
+    crowded = files.count("2025-02-28")
+    assert len(files) - crowded == 10 and 1 < crowded <= 5
+    assert sorted(r["change_id"] for r in written.collect()) == list(range(400))
+
+
 def test_dedupe_stream_emits_each_change_once(spark):
     root = new_run_dir(spark, "dedupe-test")
     inbox, sink, ckpt = f"{root}/inbox", f"{root}/out", f"{root}/ckpt"
